@@ -71,3 +71,18 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 def run_stamp(now: dt.datetime | None = None) -> str:
     """Run time as ``yyyyMMdd_HHmmss``, the suffix of every run-stamped report."""
     return (now or dt.datetime.now()).strftime("%Y%m%d_%H%M%S")
+
+
+def ship_with_tasks(module) -> None:
+    """Pickle ``module``'s functions by value when Spark sends them to Python workers.
+
+    Executor-side Python (``mapInPandas``, ``applyInPandas``) then works even where the
+    package is installed on the driver only; where it is installed everywhere this
+    changes nothing but the size of the task closure.
+    """
+    from pyspark import cloudpickle
+
+    try:
+        cloudpickle.register_pickle_by_value(module)
+    except ValueError:
+        pass
