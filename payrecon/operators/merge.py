@@ -24,7 +24,7 @@ from payrecon.config import checkpoint_root
 BUCKET = "_bucket"
 
 
-def _exists(spark, path: str) -> bool:
+def path_exists(spark, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -44,7 +44,7 @@ def merge_into(batch: DataFrame, target: str, keys: list[str], order: list[str],
     spark = batch.sparkSession
     incoming = reduce_to_winners(batch, keys, order)
     incoming = incoming.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
-    if not _exists(spark, target):
+    if not path_exists(spark, target):
         incoming.write.mode("overwrite").partitionBy(BUCKET).parquet(target)
         return
     touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]  # at most `buckets` values
