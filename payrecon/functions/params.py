@@ -64,3 +64,14 @@ def midnight(day: dt.date) -> Column:
 def ntz(moment: dt.datetime) -> Column:
     """A zone-less timestamp literal for a naive datetime."""
     return F.lit(moment.strftime("%Y-%m-%d %H:%M:%S.%f")).cast(T.TimestampNTZType())
+
+
+def field_type(df, name: str) -> T.DataType:
+    """Type of column ``name``, matched case-insensitively as Spark resolves names."""
+    for f in df.schema.fields:
+        if f.name == name:
+            return f.dataType
+    for f in df.schema.fields:
+        if f.name.upper() == name.upper():
+            return f.dataType
+    raise KeyError(f"no column {name!r} in {df.columns}")

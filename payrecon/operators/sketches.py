@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from payrecon.config import ship_with_tasks
+from payrecon.functions.params import field_type
 
 
 ship_with_tasks(sys.modules[__name__])
@@ -32,7 +33,7 @@ def _prune(counts: pd.Series, k: int) -> pd.Series:
 
 def misra_gries(df: DataFrame, column: str, k: int) -> DataFrame:
     """Per-task summaries ``(item, count, total)``; the row with null item carries the task's total."""
-    item_type = df.schema[column].dataType
+    item_type = field_type(df, column)
 
     def summarize(batches):
         counts = pd.Series(dtype="int64")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payrecon.functions.params import field_type
 from payrecon.operators.sketches import heavy_hitters
 from payrecon.sources import tables
 
@@ -28,7 +29,7 @@ def approx_distinct_payers_by_wave_day(spark: SparkSession, folder: str) -> Data
 def fee_quantiles(services: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate p50, p90 and p99 of the fee per service code (rank error at most n/accuracy)."""
     q = F.percentile_approx("FEE", [0.5, 0.9, 0.99], accuracy)
-    fee_type = services.schema["FEE"].dataType
+    fee_type = field_type(services, "FEE")
     return (services.where(F.col("SERVICE_CODE").isNotNull() & F.col("FEE").isNotNull())
             .groupBy("SERVICE_CODE").agg(q.alias("q"))
             .select("SERVICE_CODE", *[F.col("q")[i].cast(fee_type).alias(n)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from payrecon.config import DEFAULT_AS_OF, DEFAULT_WAVES, new_work_dir
-from payrecon.functions.params import as_date, midnight, parse_waves, typed_values
+from payrecon.functions.params import as_date, field_type, midnight, parse_waves, typed_values
 from payrecon.operators.anti_join import not_in
 from payrecon.sources import tables
 from payrecon.sources.bundles import write_bundle
@@ -26,7 +26,7 @@ CANCELLED = "storno"
 
 def wave_filter(df: DataFrame, waves, column: str = "WAVE_ID"):
     """``column IN (waves)`` with the wave ids converted to the column's type."""
-    values = typed_values(parse_waves(waves), df.schema[column].dataType)
+    values = typed_values(parse_waves(waves), field_type(df, column))
     return F.col(column).isin(values)
 
 
