@@ -43,8 +43,12 @@ def ingest_rows(rows: DataFrame, waves: DataFrame, target: str, quarantine: str,
     """Split, deduplicate and write; return the accepted table as written."""
     spark = rows.sparkSession
     checked = quarantine_reasons(rows, waves, as_of)
-    accepted = (checked.where(F.size("reasons") == 0).drop("reasons").dropDuplicates()
-                .withColumn(DAY, F.to_date("REPORT_DATE")))
+    # A range exchange on (day, load id) both co-locates whole-row repeats for the
+    # deduplication (which reuses it) and gives each writer task a contiguous slice of
+    # days, so files per day stay few and sorted by load id.
+    accepted = (checked.where(F.size("reasons") == 0).drop("reasons")
+                .withColumn(DAY, F.to_date("REPORT_DATE"))
+                .repartitionByRange(DAY, "REPORT_ID").dropDuplicates())
     rejected = checked.where(F.size("reasons") > 0).withColumn(DAY, F.to_date("REPORT_DATE"))
     (accepted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(DAY).parquet(target))

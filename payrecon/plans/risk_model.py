@@ -6,7 +6,8 @@ cancellation falls within the next seven days. Features use only rows dated on o
 before d: the day's service mix and states, running totals of held services, and
 the payer's status observations so far. Everything is aggregated to (payer, day)
 before any window, so a payer's window holds one row per day however many rows the
-payer has. The model is a ``pyspark.ml`` gradient-boosted tree classifier.
+payer has. The model is a ``pyspark.ml`` random forest, whose trees train in one pass
+per level over the distributed payer-days.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,11 +25,14 @@ from payrecon.sources import tables
 
 HORIZON_DAYS = 7
 DAY_FEATURES = ["rows", "services", "accounts", "waves", "suspended", "deactivated", "pending", "stop_reason",
-                "fee_sum", "fee_max", "severity_max", "negative_fee"]
+                "stop_customer", "stop_nonpayment", "migration_hold", "high_rows", "fee_sum", "fee_max",
+                "severity_max", "negative_fee"]
 RUNNING_FEATURES = ["days_seen", "days_since_first", "suspended_to_date", "stop_reason_to_date",
-                    "deactivated_to_date", "services_change"]
+                    "stop_customer_to_date", "high_rows_to_date", "severity_max_to_date", "deactivated_to_date",
+                    "services_change"]
 STATUS_FEATURES = ["status_rows_to_date", "suspended_status_to_date", "pending_status_to_date",
-                   "active_status_to_date", "storno_variant_to_date"]
+                   "active_status_to_date", "storno_variant_to_date", "last_status_suspended",
+                   "last_status_pending", "last_status_active", "days_since_status"]
 FEATURES = DAY_FEATURES + RUNNING_FEATURES + STATUS_FEATURES
 
 
@@ -45,6 +49,10 @@ def service_day_features(services: DataFrame) -> DataFrame:
                   F.count(F.when(state == "DEACTIVATED", 1)).alias("deactivated"),
                   F.count(F.when(state == "PENDING", 1)).alias("pending"),
                   F.count(F.when(F.upper(F.col("STATUS_REASON")).startswith("STOP"), 1)).alias("stop_reason"),
+                  F.count(F.when(F.col("STATUS_REASON").startswith("STOP_CUSTOMER"), 1)).alias("stop_customer"),
+                  F.count(F.when(F.col("STATUS_REASON") == "STOP_NONPAYMENT", 1)).alias("stop_nonpayment"),
+                  F.count(F.when(F.col("STATUS_REASON") == "MIGRATION_HOLD", 1)).alias("migration_hold"),
+                  F.count(F.when(F.col("ZAVAZNOST").isin("HIGH", "CRITICAL"), 1)).alias("high_rows"),
                   F.coalesce(F.sum("FEE"), F.lit(0)).cast("double").alias("fee_sum"),
                   F.coalesce(F.max("FEE"), F.lit(0)).cast("double").alias("fee_max"),
                   F.max(rank).alias("severity_max"),
@@ -57,29 +65,42 @@ def service_day_features(services: DataFrame) -> DataFrame:
         F.datediff("day", F.min("day").over(upto)).alias("days_since_first"),
         F.sum("suspended").over(upto).alias("suspended_to_date"),
         F.sum("stop_reason").over(upto).alias("stop_reason_to_date"),
+        F.sum("stop_customer").over(upto).alias("stop_customer_to_date"),
+        F.sum("high_rows").over(upto).alias("high_rows_to_date"),
+        F.max("severity_max").over(upto).alias("severity_max_to_date"),
         F.sum("deactivated").over(upto).alias("deactivated_to_date"),
         (F.col("services") - F.coalesce(F.lag("services").over(w), F.col("services"))).alias("services_change"))
 
 
 def status_features(payer_days: DataFrame, payer_states: DataFrame) -> DataFrame:
-    """Running counts of status observations dated on or before each payer-day (no later rows)."""
+    """Running status counts and the latest status, from observations dated on or before each payer-day."""
     stav = F.col("STAV")
+    counts = ("s_rows", "s_susp", "s_pend", "s_act", "s_var")
     per_day = (payer_states.where(F.col("ID_PLATCE").isNotNull() & F.col("REPORT_DATE").isNotNull())
                .groupBy(F.col("ID_PLATCE").alias("PLATCE_ID"), F.to_date("REPORT_DATE").alias("day"))
                .agg(F.count(F.lit(1)).alias("s_rows"),
                     F.count(F.when(stav == "suspended", 1)).alias("s_susp"),
                     F.count(F.when(stav == "pending", 1)).alias("s_pend"),
                     F.count(F.when(stav == "active", 1)).alias("s_act"),
-                    F.count(F.when((F.lower(F.trim(stav)) == "storno") & (stav != "storno"), 1)).alias("s_var")))
-    marks = payer_days.select("PLATCE_ID", "day", *[F.lit(None).cast("bigint").alias(c)
-                                                     for c in ("s_rows", "s_susp", "s_pend", "s_act", "s_var")],
+                    F.count(F.when((F.lower(F.trim(stav)) == "storno") & (stav != "storno"), 1)).alias("s_var"),
+                    F.max(F.struct("REPORT_DATE", "STAV")).alias("s_last")))
+    marks = payer_days.select("PLATCE_ID", "day", *[F.lit(None).cast("bigint").alias(c) for c in counts],
+                              F.lit(None).cast(per_day.schema["s_last"].dataType).alias("s_last"),
                               F.lit(1).alias("is_day"))
     both = per_day.withColumn("is_day", F.lit(0)).unionByName(marks)
     upto = Window.partitionBy("PLATCE_ID").orderBy("day", "is_day").rowsBetween(Window.unboundedPreceding, 0)
-    names = dict(zip(("s_rows", "s_susp", "s_pend", "s_act", "s_var"), STATUS_FEATURES))
+    names = dict(zip(counts, STATUS_FEATURES))
+    last = F.max("s_last").over(upto)
     running = both.select("PLATCE_ID", "day", "is_day",
-                          *[F.coalesce(F.sum(c).over(upto), F.lit(0)).alias(n) for c, n in names.items()])
-    return running.where(F.col("is_day") == 1).drop("is_day")
+                          *[F.coalesce(F.sum(c).over(upto), F.lit(0)).alias(n) for c, n in names.items()],
+                          last.alias("last"))
+    latest = F.col("last.STAV")
+    return (running.where(F.col("is_day") == 1)
+            .select("PLATCE_ID", "day", *names.values(),
+                    (latest == "suspended").cast("int").alias("last_status_suspended"),
+                    (latest == "pending").cast("int").alias("last_status_pending"),
+                    (latest == "active").cast("int").alias("last_status_active"),
+                    F.coalesce(F.datediff("day", F.to_date("last.REPORT_DATE")), F.lit(-1)).alias("days_since_status")))
 
 
 def labelled_payer_days(services: DataFrame, payer_states: DataFrame) -> DataFrame:
@@ -97,12 +118,12 @@ def labelled_payer_days(services: DataFrame, payer_states: DataFrame) -> DataFra
 def train_and_score(services: DataFrame, payer_states: DataFrame, train_before=dt.date(2025, 9, 25),
                     score_from=dt.date(2025, 9, 25), score_to=dt.date(2025, 10, 2), seed: int = 7) -> DataFrame:
     """Fit on payer-days before ``train_before``; score payer-days from ``score_from`` to ``score_to``."""
-    data = labelled_payer_days(services, payer_states)
+    data = labelled_payer_days(services, payer_states).fillna(0, subset=FEATURES)
     train = data.where(F.col("day") < F.lit(train_before))
     score = data.where((F.col("day") >= F.lit(score_from)) & (F.col("day") <= F.lit(score_to)))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
-    model = Pipeline(stages=[assembler, GBTClassifier(labelCol="label", featuresCol="features", maxIter=40,
-                                                      maxDepth=4, seed=seed)]).fit(train)
+    forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=60, maxDepth=6, seed=seed)
+    model = Pipeline(stages=[assembler, forest]).fit(train)
     scored = model.transform(score)
     return scored.select("PLATCE_ID", F.col("day").alias("score_day"),
                          vector_to_array("probability")[1].alias("score"))

@@ -27,7 +27,7 @@ def with_report_day(df: DataFrame) -> DataFrame:
 def append_new_rows(batch: DataFrame, target: str) -> None:
     """Append the batch's distinct rows that the target does not hold yet, partitioned by report day."""
     spark = batch.sparkSession
-    rows = with_report_day(batch).dropDuplicates()
+    rows = with_report_day(batch).repartitionByRange(DAY, "REPORT_ID").dropDuplicates()
     if path_exists(spark, target):
         days = [r[0] for r in rows.select(DAY).distinct().collect()]  # bounded by calendar days in the batch
         known_days = [d for d in days if d is not None]
