@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from payrecon.sources import tables
 
 HORIZON_DAYS = 7
-DAY_FEATURES = ["rows", "services", "accounts", "waves", "suspended", "deactivated", "pending", "stop_reason",
+DAY_FEATURES = ["rows", "services", "suspended", "deactivated", "pending", "stop_reason",
                 "stop_customer", "stop_nonpayment", "migration_hold", "high_rows", "fee_sum", "fee_max",
                 "severity_max", "negative_fee"]
 RUNNING_FEATURES = ["days_seen", "days_since_first", "suspended_to_date", "stop_reason_to_date",
@@ -44,7 +45,6 @@ def service_day_features(services: DataFrame) -> DataFrame:
              .groupBy("PLATCE_ID", F.to_date("REPORT_DATE").alias("day"))
              .agg(F.count(F.lit(1)).alias("rows"),
                   F.count_distinct(F.struct("CA_REF_NO", "SERVICE_CODE")).alias("services"),
-                  F.count_distinct("CA_REF_NO").alias("accounts"), F.count_distinct("WAVE_ID").alias("waves"),
                   F.count(F.when(state == "SUSPENDED", 1)).alias("suspended"),
                   F.count(F.when(state == "DEACTIVATED", 1)).alias("deactivated"),
                   F.count(F.when(state == "PENDING", 1)).alias("pending"),
@@ -118,7 +118,9 @@ def labelled_payer_days(services: DataFrame, payer_states: DataFrame) -> DataFra
 def train_and_score(services: DataFrame, payer_states: DataFrame, train_before=dt.date(2025, 9, 25),
                     score_from=dt.date(2025, 9, 25), score_to=dt.date(2025, 10, 2), seed: int = 7) -> DataFrame:
     """Fit on payer-days before ``train_before``; score payer-days from ``score_from`` to ``score_to``."""
-    data = labelled_payer_days(services, payer_states).fillna(0, subset=FEATURES)
+    # Fitting and scoring both read the payer-days; keep them (one row per payer and day)
+    # instead of recomputing the feature windows for each.
+    data = labelled_payer_days(services, payer_states).fillna(0, subset=FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
     train = data.where(F.col("day") < F.lit(train_before))
     score = data.where((F.col("day") >= F.lit(score_from)) & (F.col("day") <= F.lit(score_to)))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
