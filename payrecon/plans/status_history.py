@@ -47,20 +47,36 @@ def payer_status_current_upsert(spark: SparkSession, folder: str, target: str |
     return current_status_table(spark, path)
 
 
-def spells(payer_states: DataFrame) -> DataFrame:
+def spells(payer_states: DataFrame, bucket: str = "day") -> DataFrame:
     """Runs of unchanged status per (payer, account) in time order (gaps and islands).
 
-    Whole-row repeats count once. The window is keyed by payer and account, so a payer
-    with thousands of accounts spreads over many partitions.
+    Whole-row repeats count once. Runs are found in two levels so that no account's
+    whole history is sorted in one task: first within each (payer, account, time
+    bucket), then stitched across buckets from a per-bucket summary (first status, last
+    status, number of runs), whose window holds one row per bucket.
     """
     keys = ["ID_PLATCE", "CA_REF_NO"]
     rows = (payer_states.where(F.col("ID_PLATCE").isNotNull() & F.col("CA_REF_NO").isNotNull()
-                               & F.col("REPORT_DATE").isNotNull()).distinct())
-    w = Window.partitionBy(*keys).orderBy(F.col("REPORT_DATE"), F.col("STAV").asc_nulls_first())
-    flagged = rows.withColumn("_new", F.when(F.lag(F.struct("STAV")).over(w).isNull(), 1)
-                              .when(F.lag("STAV").over(w).eqNullSafe(F.col("STAV")), 0).otherwise(1))
-    numbered = flagged.withColumn("spell_no", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))
-                                  .cast("int"))
+                               & F.col("REPORT_DATE").isNotNull()).distinct()
+            .withColumn("_b", F.date_trunc(bucket, "REPORT_DATE")))
+    inner = Window.partitionBy(*keys, "_b").orderBy(F.col("REPORT_DATE"), F.col("STAV").asc_nulls_first())
+    starts = (F.when(F.lag(F.struct("STAV")).over(inner).isNull(), 1)
+              .when(F.lag("STAV").over(inner).eqNullSafe(F.col("STAV")), 0).otherwise(1))
+    local = rows.withColumn("_start", starts) \
+        .withColumn("_run", F.sum("_start").over(inner.rowsBetween(Window.unboundedPreceding, 0)))
+    order_key = F.struct("REPORT_DATE", F.col("STAV").isNotNull().alias("has"), "STAV")
+    summary = local.groupBy(*keys, "_b").agg(F.min(order_key).alias("first"), F.max(order_key).alias("last"),
+                                             F.max("_run").alias("runs"))
+    outer = Window.partitionBy(*keys).orderBy("_b")
+    prev_last = F.lag("last").over(outer)
+    continues = (prev_last.isNotNull() & F.col("first.STAV").eqNullSafe(prev_last["STAV"])).cast("int")
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    upto = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    offsets = (summary.withColumn("_cont", continues)
+               .select(*keys, "_b", (F.coalesce(F.sum("runs").over(before), F.lit(0))
+                                     - F.sum("_cont").over(upto) + 1).alias("_first_run")))
+    numbered = local.join(offsets, keys + ["_b"]) \
+        .withColumn("spell_no", (F.col("_first_run") + F.col("_run") - 1).cast("int"))
     return (numbered.groupBy(*keys, "spell_no")
             .agg(F.first("STAV").alias("STAV"), F.min("REPORT_DATE").alias("started_at"),
                  F.max("REPORT_DATE").alias("last_seen"), F.count(F.lit(1)).alias("observations"))
