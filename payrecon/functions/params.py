@@ -34,15 +34,30 @@ def typed_values(values: list, data_type: T.DataType) -> list:
     return [str(v) for v in values]
 
 
+# Day formats accepted for as-of arguments: ISO, and day-month-year as the source database writes it.
+DAY_FORMATS = ("%Y-%m-%d", "%d-%m-%Y", "%d.%m.%Y")
+
+
 def as_date(value: str | dt.date | dt.datetime | None, default: dt.date) -> dt.date:
-    """Normalise an as-of argument to a date (``YYYY-MM-DD`` text, date or datetime)."""
+    """Normalise an as-of argument to a date (text in ``DAY_FORMATS``, date or datetime)."""
     if value is None:
         return default
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):
         return value
-    return dt.date.fromisoformat(str(value).strip()[:10])
+    text = str(value).strip()[:10]
+    for fmt in DAY_FORMATS:
+        try:
+            return dt.datetime.strptime(text, fmt).date()
+        except ValueError:
+            continue
+    raise ValueError(f"not a day: {value!r}")
+
+
+def parse_day(c: Column, fmt: str = "dd-MM-yyyy") -> Column:
+    """A text column of days in ``fmt`` as midnight timestamps (the database's ``TO_DATE``)."""
+    return F.to_date(c, fmt).cast(T.TimestampNTZType())
 
 
 def as_timestamp(value: str | dt.date | dt.datetime | None, default: dt.datetime) -> dt.datetime:

@@ -45,3 +45,8 @@ def python_tuple_literal(*cols: Column) -> Column:
             parts.append(F.coalesce(c.cast("string"), F.lit("None")))
     inner = F.concat_ws(", ", *parts)
     return F.concat(F.lit("("), inner, F.lit(",)" if len(parts) == 1 else ")"))
+
+
+def flatten_whitespace(c: Column) -> Column:
+    """Query text on one line: trimmed, newlines as spaces, runs of four spaces as one."""
+    return F.replace(F.replace(strip_whitespace(c), F.lit("\n"), F.lit(" ")), F.lit("    "), F.lit(" "))

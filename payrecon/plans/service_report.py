@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from payrecon.config import DEFAULT_AS_OF, DEFAULT_WAVES, new_work_dir
 from payrecon.functions.params import as_date, field_type, midnight, parse_waves, typed_values
+from payrecon.functions.text import flatten_whitespace
 from payrecon.operators.anti_join import not_in
 from payrecon.sources import tables
 from payrecon.sources.bundles import write_bundle
@@ -113,14 +114,22 @@ def active_services(spark: SparkSession, folder: str, waves=DEFAULT_WAVES, as_of
 
 
 def describe_selection(waves: list, cutoff: dt.date, cancelled_excluded: bool) -> str:
-    """The overview text of one sheet: the selection it holds, in SQL form, with values bound."""
+    """The SQL of one sheet's selection with its values bound, laid out over several lines."""
     wave_list = ", ".join(waves)
-    text = (f"SELECT * FROM service_rows WHERE REPORT_DATE >= TIMESTAMP '{cutoff.isoformat()} 00:00:00' "
-            f"AND WAVE_ID IN ({wave_list})")
+    bound = f"TIMESTAMP '{cutoff.isoformat()} 00:00:00'"
+    text = f"""
+    SELECT * FROM service_rows
+    WHERE REPORT_DATE >= {bound}
+    AND WAVE_ID IN ({wave_list})"""
     if cancelled_excluded:
-        text += (f" AND PLATCE_ID NOT IN (SELECT DISTINCT ID_PLATCE FROM payer_states WHERE WAVE_ID IN ({wave_list}) "
-                 f"AND REPORT_DATE >= TIMESTAMP '{cutoff.isoformat()} 00:00:00' AND STAV = '{CANCELLED}')")
-    return text
+        text += f"""
+    AND PLATCE_ID NOT IN (
+        SELECT DISTINCT ID_PLATCE FROM payer_states
+        WHERE WAVE_ID IN ({wave_list})
+        AND REPORT_DATE >= {bound}
+        AND STAV = '{CANCELLED}'
+    )"""
+    return text + "\n"
 
 
 def write_service_report(services: DataFrame, payer_states: DataFrame, waves, as_of, output_dir: str,
@@ -142,7 +151,7 @@ def write_service_report(services: DataFrame, payer_states: DataFrame, waves, as
         T.StructField("sheet", T.StringType()), T.StructField("query_text", T.StringType()),
         T.StructField("cutoff", T.TimestampNTZType()), T.StructField("waves", T.StringType())])
     manifest = spark.createDataFrame([(k, v, cutoff_ts, ",".join(wave_list)) for k, v in texts.items()],
-                                     overview_schema)
+                                     overview_schema).withColumn("query_text", flatten_whitespace(F.col("query_text")))
     folder, counts = write_bundle({"Detail": active, "Souhrn": all_rows, "SQL_dotazy": manifest},
                                   output_dir, "service_report", now, fmt)
     result_schema = T.StructType([
@@ -150,7 +159,8 @@ def write_service_report(services: DataFrame, payer_states: DataFrame, waves, as
         T.StructField("cutoff", T.TimestampNTZType()), T.StructField("waves", T.StringType()),
         T.StructField("query_text", T.StringType())])
     overview = spark.createDataFrame(
-        [(k, counts[k], cutoff_ts, ",".join(wave_list), texts[k]) for k in ("Detail", "Souhrn")], result_schema)
+        [(k, counts[k], cutoff_ts, ",".join(wave_list), texts[k]) for k in ("Detail", "Souhrn")], result_schema) \
+        .withColumn("query_text", flatten_whitespace(F.col("query_text")))
     return folder, overview
 
 

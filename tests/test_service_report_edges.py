@@ -104,3 +104,14 @@ def test_service_report_bundle_writes_three_tables(spark, small, tmp_path):
     with pytest.raises(ValueError):
         sr.write_service_report(spark.read.parquet(f"{small}/service_rows.parquet"),
                                 spark.read.parquet(f"{small}/payer_states.parquet"), " ", None, out, when)
+
+
+def test_day_formats_and_query_text(spark):
+    from payrecon.functions.params import as_date
+    from payrecon.functions.text import flatten_whitespace
+
+    assert as_date("10-09-2025", None) == dt.date(2025, 9, 10) == as_date("2025-09-10", None)
+    text = sr.describe_selection(["1", "2"], dt.date(2025, 9, 10), True)
+    flat = spark.createDataFrame([(text,)], "t string").select(flatten_whitespace(F.col("t"))).first()[0]
+    assert "\n" not in flat and flat.startswith("SELECT * FROM service_rows") and "NOT IN" in flat
+    assert "    " not in flat
