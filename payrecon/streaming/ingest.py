@@ -54,3 +54,8 @@ def service_rows_stream_ingest(spark: SparkSession, folder: str, target: str | N
     checkpoint = checkpoint or f"{work}/checkpoint"
     run_to_end(ingest_stream(spark, folder, target, checkpoint))
     return spark.read.parquet(target)
+
+
+SERVICE_ROWS_STREAM_INGEST_SQL = """
+SELECT DISTINCT *, CAST(REPORT_DATE AS DATE) AS report_day FROM service_rows
+"""

@@ -5,6 +5,7 @@ import pytest
 from payrecon.oracle import compare
 from payrecon.plans import (cancellations, identity, ingest, quality, service_analytics, service_report, snapshots,
                             status_history, waves)
+from payrecon.streaming import ingest as stream_ingest
 from payrecon.streaming import status as status_streams
 
 CASES = [
@@ -27,6 +28,10 @@ CASES = [
     (snapshots.unmatched_rows, snapshots.UNMATCHED_ROWS_SQL),
     (snapshots.common_keys, snapshots.COMMON_KEYS_SQL),
     (snapshots.snapshot_duplicate_keys, snapshots.SNAPSHOT_DUPLICATE_KEYS_SQL),
+    (snapshots.compared_columns, snapshots.COMPARED_COLUMNS_SQL),
+    (snapshots.snapshot_schema_drift, snapshots.SNAPSHOT_SCHEMA_DRIFT_SQL),
+    (snapshots.active_services_week_over_week, snapshots.ACTIVE_SERVICES_WEEK_OVER_WEEK_SQL),
+    (stream_ingest.service_rows_stream_ingest, stream_ingest.SERVICE_ROWS_STREAM_INGEST_SQL),
     (service_analytics.wave_daily_summary, service_analytics.WAVE_DAILY_SUMMARY_SQL),
     (service_analytics.service_mix_by_wave, service_analytics.SERVICE_MIX_BY_WAVE_SQL),
     (service_analytics.fee_rollup_wave_service, service_analytics.FEE_ROLLUP_WAVE_SERVICE_SQL),
@@ -60,6 +65,7 @@ CASES = [
 PAIRED = [
     (snapshots.cell_differences, snapshots.CELL_DIFFERENCES_SQL),
     (snapshots.difference_counts_by_column, snapshots.DIFFERENCE_COUNTS_BY_COLUMN_SQL),
+    (snapshots.snapshot_comparison_bundle, snapshots.SNAPSHOT_COMPARISON_BUNDLE_SQL),
 ]
 
 
