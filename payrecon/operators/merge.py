@@ -44,8 +44,10 @@ def merge_into(batch: DataFrame, target: str, keys: list[str], order: list[str],
     spark = batch.sparkSession
     incoming = reduce_to_winners(batch, keys, order)
     incoming = incoming.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+    # The table holds one row per key, so hash buckets are balanced whatever the skew of
+    # the incoming rows; one task per bucket writes one file per bucket.
     if not path_exists(spark, target):
-        incoming.write.mode("overwrite").partitionBy(BUCKET).parquet(target)
+        incoming.repartition(buckets, BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(target)
         return
     touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]  # at most `buckets` values
     if not touched:
@@ -55,7 +57,7 @@ def merge_into(batch: DataFrame, target: str, keys: list[str], order: list[str],
     merged = merged.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
     checkpoint_root(spark)
     stable = merged.checkpoint(eager=True)
-    (stable.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (stable.repartition(len(touched), BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(target))
 
 
