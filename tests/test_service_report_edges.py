@@ -115,3 +115,22 @@ def test_day_formats_and_query_text(spark):
     flat = spark.createDataFrame([(text,)], "t string").select(flatten_whitespace(F.col("t"))).first()[0]
     assert "\n" not in flat and flat.startswith("SELECT * FROM service_rows") and "NOT IN" in flat
     assert "    " not in flat
+
+
+def test_first_cancellations_in_order(status, tmp_path):
+    from payrecon.plans import cancellations
+
+    _, rows = cancellations.write_first_cancellation_report(status, "1, 2", str(tmp_path))
+    got = [(r[0], r[1], r[2], r["START_STORNO_DATE"]) for r in rows.collect()]
+    assert got == [(30, "CU30", "CA30", dt.datetime(2025, 9, 7, 5)), (30, "CU30", "CA31", dt.datetime(2025, 9, 9, 5)),
+                   (20, "CU20", "CA20", dt.datetime(2025, 9, 10, 5))]
+    with pytest.raises(ValueError):
+        cancellations.first_cancellations(status, " , ")
+
+
+def test_first_cancellation_order_on_tables(spark, odd):
+    from payrecon.plans import cancellations
+
+    times = [r["START_STORNO_DATE"] for r in cancellations.first_cancellation_report(spark, odd).collect()]
+    present = [t for t in times if t is not None]
+    assert present == sorted(present) and times[:len(present)] == present
