@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrecon.config import new_work_dir
 from payrecon.functions.text import python_tuple_literal
+from payrecon.operators.numbering import number_rows
 from payrecon.sources import tables
 from payrecon.sources.bundles import write_ordered_text
 
@@ -19,14 +20,11 @@ def catalog(waves: DataFrame) -> DataFrame:
 
 
 def catalog_lines(waves: DataFrame) -> DataFrame:
-    """One numbered line per wave: ``(ID, DESCRIPTION)`` rendered as a Python tuple literal.
-
-    The catalogue is a small dimension table, so numbering it with one ordered window is cheap.
-    """
-    numbered = waves.select(
-        F.row_number().over(Window.orderBy(F.col("ID").asc_nulls_last(), F.col("DESCRIPTION").asc_nulls_last())).cast("bigint").alias("line_no"),
-        python_tuple_literal((F.col("ID"), "int"), (F.col("DESCRIPTION"), "str")).alias("line"))
-    return numbered
+    """One numbered line per wave: ``(ID, DESCRIPTION)`` rendered as a Python tuple literal."""
+    lines = waves.select("ID", "DESCRIPTION",
+                         python_tuple_literal((F.col("ID"), "int"), (F.col("DESCRIPTION"), "str")).alias("line"))
+    numbered = number_rows(lines, [F.col("ID").asc_nulls_last(), F.col("DESCRIPTION").asc_nulls_last()], "line_no")
+    return numbered.select("line_no", "line")
 
 
 def wave_catalog(spark: SparkSession, folder: str) -> DataFrame:

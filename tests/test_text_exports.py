@@ -30,3 +30,13 @@ def test_wave_list_is_written_in_order(spark, small, tmp_path):
     assert written == expected
     ids = [r["ID"] for r in waves.wave_catalog(spark, small).collect()]
     assert ids == sorted(ids, key=lambda v: (v is None, v))
+
+
+def test_distributed_numbering_is_consecutive(spark):
+    from payrecon.operators.numbering import number_rows
+
+    df = spark.range(0, 1000, 1, 7).select((F.col("id") % 97).alias("k"), F.col("id"))
+    numbered = number_rows(df.repartition(5), [F.col("k"), F.col("id")], "n").collect()
+    assert sorted(r["n"] for r in numbered) == list(range(1, 1001))
+    by_number = [(r["k"], r["id"]) for r in sorted(numbered, key=lambda r: r["n"])]
+    assert by_number == sorted(by_number)
