@@ -17,6 +17,7 @@ from payrecon.functions.text import strip_whitespace
 from payrecon.plans.service_report import wave_filter
 from payrecon.sources import tables
 from payrecon.sources.bundles import bundle_path, write_table
+from payrecon.sources.workbooks import write_workbook
 
 CANCELLED = "storno"
 ACTIVE = "active"
@@ -47,8 +48,17 @@ def order_first_cancellations(df: DataFrame) -> DataFrame:
 
 def write_first_cancellation_report(payer_states: DataFrame, waves, output_dir: str,
                                     now: dt.datetime | None = None, fmt: str = "parquet") -> tuple[str, DataFrame]:
-    """Write the ordered report under ``first_cancellation_<yyyyMMdd_HHmmss>``; return its path and rows."""
+    """Write the ordered report under ``first_cancellation_<yyyyMMdd_HHmmss>``; return its path and rows.
+
+    With ``fmt="xlsx"`` the report is one workbook, rows in report order.
+    """
     report = order_first_cancellations(first_cancellations(payer_states, waves))
+    if fmt == "xlsx":
+        path = bundle_path(output_dir, "first_cancellation", now) + ".xlsx"
+        folder, name = path.rsplit("/", 1)
+        order = {"Storna": ["START_STORNO_DATE", *FIRST_CANCELLATION_KEYS]}
+        write_workbook({"Storna": report}, folder, name[:-len(".xlsx")], order_by=order).collect()
+        return path, report
     path = bundle_path(output_dir, "first_cancellation", now)
     write_table(report, path, fmt)
     spark = payer_states.sparkSession
@@ -63,6 +73,14 @@ def first_cancellation_report(spark: SparkSession, folder: str, waves=DEFAULT_WA
     return rows
 
 
+def first_cancellation_workbook(spark: SparkSession, folder: str, waves=DEFAULT_WAVES,
+                                output_dir: str | None = None, now: dt.datetime | None = None) -> DataFrame:
+    """The first-cancellation report as a one-sheet workbook; returns the rows in report order."""
+    out = output_dir or new_work_dir(spark, "first_cancellation")
+    _, rows = write_first_cancellation_report(tables.payer_states(spark, folder), waves, out, now, fmt="xlsx")
+    return rows
+
+
 def payer_first_storno(payer_states: DataFrame) -> DataFrame:
     """Per non-null payer, the earliest exactly-cancelled status time in any wave."""
     return (payer_states.where(is_cancelled() & F.col("ID_PLATCE").isNotNull() & F.col("REPORT_DATE").isNotNull())

@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from payrecon.config import DEFAULT_AS_OF, DEFAULT_WAVES, new_work_dir
+from payrecon.config import DEFAULT_AS_OF, DEFAULT_WAVES, new_work_dir, run_stamp
 from payrecon.functions.params import as_date, field_type, midnight, parse_waves, typed_values
 from payrecon.functions.text import flatten_whitespace
 from payrecon.operators.anti_join import not_in
 from payrecon.sources import tables
 from payrecon.sources.bundles import write_bundle
+from payrecon.sources.workbooks import sheet_row_counts, write_workbook
 
 CANCELLED = "storno"
 
@@ -137,7 +138,8 @@ def write_service_report(services: DataFrame, payer_states: DataFrame, waves, as
     """Resolve the cutoff once, write Detail (active), Souhrn (all) and the query overview.
 
     The all-services selection is the common input of both sheets; Detail is derived from it.
-    Returns the bundle folder and the overview DataFrame (one row per data sheet).
+    ``fmt`` is a Spark file format (one folder per sheet) or ``xlsx`` (one workbook with
+    three sheets). Returns the written path and the overview DataFrame (one row per data sheet).
     """
     wave_list = parse_waves(waves)
     cutoff = resolve_cutoff(services, as_of)
@@ -152,8 +154,13 @@ def write_service_report(services: DataFrame, payer_states: DataFrame, waves, as
         T.StructField("cutoff", T.TimestampNTZType()), T.StructField("waves", T.StringType())])
     manifest = spark.createDataFrame([(k, v, cutoff_ts, ",".join(wave_list)) for k, v in texts.items()],
                                      overview_schema).withColumn("query_text", flatten_whitespace(F.col("query_text")))
-    folder, counts = write_bundle({"Detail": active, "Souhrn": all_rows, "SQL_dotazy": manifest},
-                                  output_dir, "service_report", now, fmt)
+    sheets = {"Detail": active, "Souhrn": all_rows, "SQL_dotazy": manifest}
+    if fmt == "xlsx":
+        name = f"service_report_{run_stamp(now)}"
+        counts = sheet_row_counts(write_workbook(sheets, output_dir, name))
+        folder = f"{output_dir.rstrip('/')}/{name}.xlsx"
+    else:
+        folder, counts = write_bundle(sheets, output_dir, "service_report", now, fmt)
     result_schema = T.StructType([
         T.StructField("sheet", T.StringType()), T.StructField("row_count", T.LongType()),
         T.StructField("cutoff", T.TimestampNTZType()), T.StructField("waves", T.StringType()),
@@ -164,6 +171,15 @@ def write_service_report(services: DataFrame, payer_states: DataFrame, waves, as
     return folder, overview
 
 
+def service_report_workbook(spark: SparkSession, folder: str, waves=DEFAULT_WAVES, as_of=None,
+                            output_dir: str | None = None, now: dt.datetime | None = None) -> DataFrame:
+    """The daily service report as one workbook with sheets Detail, Souhrn and SQL_dotazy."""
+    out = output_dir or new_work_dir(spark, "service_report")
+    _, overview = write_service_report(tables.service_rows(spark, folder), tables.payer_states(spark, folder),
+                                       waves, as_of, out, now, fmt="xlsx")
+    return overview
+
+
 def service_report_bundle(spark: SparkSession, folder: str, waves=DEFAULT_WAVES, as_of=None,
                           output_dir: str | None = None, now: dt.datetime | None = None) -> DataFrame:
     out = output_dir or new_work_dir(spark, "service_report")
