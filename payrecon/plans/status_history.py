@@ -87,6 +87,26 @@ def payer_status_spells(spark: SparkSession, folder: str) -> DataFrame:
     return spells(tables.payer_states(spark, folder))
 
 
+def transitions(payer_states: DataFrame) -> DataFrame:
+    """Status changes per day and (from, to) pair: how many accounts and payers moved.
+
+    A change is the start of a spell that follows another spell of the same payer
+    account; it is dated on the day the new spell starts. Consecutive spells are paired
+    with an equi-join on the spell number, so no account's history is sorted in one task.
+    """
+    runs = spells(payer_states)
+    prev = runs.select("ID_PLATCE", "CA_REF_NO", (F.col("spell_no") + 1).alias("spell_no"),
+                       F.col("STAV").alias("from_status"))
+    moved = runs.join(prev, ["ID_PLATCE", "CA_REF_NO", "spell_no"])
+    return (moved.groupBy(F.to_date("started_at").alias("change_day"), "from_status",
+                          F.col("STAV").alias("to_status"))
+            .agg(F.count(F.lit(1)).alias("changes"), F.count_distinct("ID_PLATCE").alias("payers")))
+
+
+def payer_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return transitions(tables.payer_states(spark, folder))
+
+
 def status_at(payer_states: DataFrame, moment) -> DataFrame:
     """Each payer's status at ``moment``: its latest observation not after it (struct maximum)."""
     t = ntz(as_timestamp(moment, dt.datetime(2025, 10, 1)))
@@ -149,3 +169,12 @@ SELECT ID_PLATCE, CA_REF_NO, spell_no, any_value(STAV) AS STAV, min(REPORT_DATE)
        max(REPORT_DATE) AS last_seen, count(*) AS observations
 FROM g GROUP BY ID_PLATCE, CA_REF_NO, spell_no
 """
+
+PAYER_STATUS_TRANSITIONS_SQL = f"""
+WITH spells AS ({PAYER_STATUS_SPELLS_SQL})
+SELECT CAST(n.started_at AS DATE) AS change_day, p.STAV AS from_status, n.STAV AS to_status,
+       count(*) AS changes, count(DISTINCT n.ID_PLATCE) AS payers
+FROM spells n JOIN spells p
+  ON p.ID_PLATCE = n.ID_PLATCE AND p.CA_REF_NO = n.CA_REF_NO AND p.spell_no + 1 = n.spell_no
+GROUP BY 1, 2, 3
+"""

@@ -54,6 +54,7 @@ CASES = [
     (status_history.payer_status_as_of, status_history.PAYER_STATUS_AS_OF_SQL),
     (status_history.service_rows_with_status, status_history.SERVICE_ROWS_WITH_STATUS_SQL),
     (status_history.payer_status_spells, status_history.PAYER_STATUS_SPELLS_SQL),
+    (status_history.payer_status_transitions, status_history.PAYER_STATUS_TRANSITIONS_SQL),
     (identity.payer_identity_clusters, identity.PAYER_IDENTITY_CLUSTERS_SQL),
     (ingest.service_rows_ingest, ingest.SERVICE_ROWS_INGEST_SQL),
     (status_streams.first_cancellation_stream, status_streams.FIRST_CANCELLATION_STREAM_SQL),
