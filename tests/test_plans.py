@@ -41,3 +41,15 @@ def test_scans_read_only_needed_columns(spark, small):
     plan = plan_text(service_report.cancelled_payers(spark, small))
     schema_lines = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert any("ID_PLATCE" in s and "CU_REF_NO" not in s for s in schema_lines)
+
+
+def test_job_catalogue_and_command_line(spark, small, tmp_path):
+    from payrecon import __main__ as cli
+    from payrecon.jobs import catalogue
+
+    jobs = catalogue()
+    assert {"active_services", "cell_differences", "first_cancellation_stream", "storno_risk_model"} <= set(jobs)
+    out = str(tmp_path / "active")
+    assert cli.main(["active_services", small, "waves=202508050001, 202508120001", "as_of=2025-10-10",
+                     "--out", out]) == 0
+    assert spark.read.parquet(out).count() == jobs["active_services"](spark, small).count()
