@@ -52,7 +52,7 @@ def test_ingest_survives_restart_and_replay(spark, small, work):
     run_to_end(ingest.ingest_stream(spark, source, target, ckpt, name_glob="*.parquet"))
     drop_last_commit(ckpt)
     run_to_end(ingest.ingest_stream(spark, source, target, ckpt, name_glob="*.parquet"))
-    same, why = compare(spark.read.parquet(target),
+    same, why = compare(ingest.ingested_table(spark, target),
                         "SELECT DISTINCT *, CAST(REPORT_DATE AS DATE) AS report_day FROM service_rows", small)
     assert same, why
 
@@ -97,3 +97,16 @@ def test_merging_a_batch_twice_changes_nothing(spark, small, work):
     first = sorted(status_history.current_status_table(spark, target).collect())
     status_history.merge_status_batch(states, target, buckets=4)
     assert sorted(status_history.current_status_table(spark, target).collect()) == first
+
+
+def test_row_fingerprint_separates_close_rows(spark):
+    import datetime as dt
+
+    from payrecon.functions.rowkey import row_fingerprint
+
+    rows = [("a|", "b", None, dt.datetime(2025, 9, 1, 0, 0, 0, 1)), ("a", "|b", None, dt.datetime(2025, 9, 1, 0, 0, 0, 1)),
+            ("a|", "b", "", dt.datetime(2025, 9, 1, 0, 0, 0, 1)), ("a|", "b", None, dt.datetime(2025, 9, 1, 0, 0, 0, 2)),
+            ("a|", "b", None, dt.datetime(2025, 9, 1, 0, 0, 0, 1))]
+    df = spark.createDataFrame(rows, "x string, y string, z string, t timestamp_ntz")
+    keys = [r[0] for r in df.select(row_fingerprint(df.columns)).collect()]
+    assert len(set(keys)) == 4 and keys[0] == keys[4]
