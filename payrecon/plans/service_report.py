@@ -20,7 +20,7 @@ from payrecon.functions.params import as_date, field_type, midnight, parse_waves
 from payrecon.functions.text import flatten_whitespace
 from payrecon.operators.anti_join import not_in
 from payrecon.sources import tables
-from payrecon.sources.bundles import write_bundle
+from payrecon.sources.bundles import bundle_path, write_table
 from payrecon.sources.workbooks import sheet_row_counts, write_workbook
 
 CANCELLED = "storno"
@@ -154,13 +154,20 @@ def write_service_report(services: DataFrame, payer_states: DataFrame, waves, as
         T.StructField("cutoff", T.TimestampNTZType()), T.StructField("waves", T.StringType())])
     manifest = spark.createDataFrame([(k, v, cutoff_ts, ",".join(wave_list)) for k, v in texts.items()],
                                      overview_schema).withColumn("query_text", flatten_whitespace(F.col("query_text")))
-    sheets = {"Detail": active, "Souhrn": all_rows, "SQL_dotazy": manifest}
     if fmt == "xlsx":
+        sheets = {"Detail": active, "Souhrn": all_rows, "SQL_dotazy": manifest}
         name = f"service_report_{run_stamp(now)}"
         counts = sheet_row_counts(write_workbook(sheets, output_dir, name))
         folder = f"{output_dir.rstrip('/')}/{name}.xlsx"
     else:
-        folder, counts = write_bundle(sheets, output_dir, "service_report", now, fmt)
+        # Souhrn is written first and Detail is derived from the written rows, so the
+        # large service table is scanned once for both sheets.
+        folder = bundle_path(output_dir, "service_report", now)
+        counts = {"Souhrn": write_table(all_rows, f"{folder}/Souhrn", fmt)}
+        written = spark.read.format(fmt).load(f"{folder}/Souhrn") if fmt == "parquet" else all_rows
+        detail = select_active_services(services, payer_states, wave_list, cutoff, all_rows=written)
+        counts["Detail"] = write_table(detail, f"{folder}/Detail", fmt)
+        counts["SQL_dotazy"] = write_table(manifest, f"{folder}/SQL_dotazy", fmt)
     result_schema = T.StructType([
         T.StructField("sheet", T.StringType()), T.StructField("row_count", T.LongType()),
         T.StructField("cutoff", T.TimestampNTZType()), T.StructField("waves", T.StringType()),
