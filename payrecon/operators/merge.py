@@ -14,8 +14,6 @@ bucket's older rows. Deployments with Delta Lake or Iceberg should use MERGE INT
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,16 +61,3 @@ def merge_into(batch: DataFrame, target: str, keys: list[str], order: list[str],
 
 def read_merged(spark, target: str) -> DataFrame:
     return spark.read.parquet(target).drop(BUCKET)
-
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_parent(path: str) -> None:
-    if is_local(path):
-        os.makedirs(os.path.dirname(local_path(path).rstrip("/")) or ".", exist_ok=True)
