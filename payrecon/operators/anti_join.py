@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 def not_in(left: DataFrame, left_key: str, excluded: DataFrame, excluded_key: str) -> DataFrame:
     """Rows of ``left`` whose ``left_key`` is ``NOT IN`` the ``excluded_key`` values."""
     values = excluded.select(F.col(excluded_key).alias("_excluded_key"))
-    stats = values.agg(F.count(F.lit(1)).alias("n"), F.count("_excluded_key").alias("nn"))
-    total: Column = stats.select("n").scalar()
-    non_null: Column = stats.select("nn").scalar()
+    stats: Column = values.agg(F.struct(F.count(F.lit(1)).alias("n"),
+                                        F.count("_excluded_key").alias("nn")).alias("s")).scalar()
+    total, non_null = stats.getField("n"), stats.getField("nn")
     keys = values.where(F.col("_excluded_key").isNotNull()).distinct()
     kept = left.join(keys, left[left_key] == keys["_excluded_key"], "left_anti")
     return kept.where((total == 0) | ((total == non_null) & F.col(left_key).isNotNull()))
