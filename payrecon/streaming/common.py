@@ -19,6 +19,21 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType, name_glo
     return reader.load(folder)
 
 
+def table_source(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
+    """Where to stream table ``name`` of ``folder`` from: (directory, file-name glob).
+
+    A table stored as one file is picked out of ``folder`` by name; a table stored as a
+    directory of part files is streamed from that directory.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return path, "*.parquet"
+    return folder, f"{name}.parquet"
+
+
 def start(stream: DataFrame, batch_fn, checkpoint: str, output_mode: str = "append",
           available_now: bool = True, name: str | None = None) -> StreamingQuery:
     """Start ``stream`` writing through ``batch_fn(batch_df, batch_id)``, progress kept in ``checkpoint``."""

@@ -18,7 +18,7 @@ from payrecon.config import new_work_dir
 from payrecon.functions.rowkey import row_fingerprint
 from payrecon.operators.merge import path_exists
 from payrecon.sources.tables import SERVICE_ROWS_SCHEMA
-from payrecon.streaming.common import file_stream, run_to_end, start
+from payrecon.streaming.common import file_stream, run_to_end, start, table_source
 
 DAY = "report_day"
 ROW_KEY = "_row_key"
@@ -58,7 +58,8 @@ def service_rows_stream_ingest(spark: SparkSession, folder: str, target: str | N
     work = new_work_dir(spark, "service_rows_stream")
     target = target or f"{work}/table"
     checkpoint = checkpoint or f"{work}/checkpoint"
-    run_to_end(ingest_stream(spark, folder, target, checkpoint))
+    source, name_glob = table_source(spark, folder, "service_rows")
+    run_to_end(ingest_stream(spark, source, target, checkpoint, name_glob=name_glob))
     return ingested_table(spark, target)
 
 

@@ -12,7 +12,7 @@ from payrecon.plans.cancellations import FIRST_CANCELLATION_KEYS, is_cancelled
 from payrecon.plans.service_report import wave_filter
 from payrecon.plans.status_history import current_status_table, merge_status_batch
 from payrecon.sources.tables import PAYER_STATES_SCHEMA
-from payrecon.streaming.common import file_stream, run_to_end, start
+from payrecon.streaming.common import file_stream, run_to_end, start, table_source
 
 GLOB = "payer_states.parquet"
 
@@ -54,7 +54,8 @@ def first_cancellation_table(spark: SparkSession, target: str) -> DataFrame:
 def first_cancellation_stream(spark: SparkSession, folder: str, waves=DEFAULT_WAVES, target: str | None = None,
                               checkpoint: str | None = None) -> DataFrame:
     target, checkpoint = _work(spark, "first_cancellation_stream", target, checkpoint)
-    run_to_end(first_cancellation_stream_query(spark, folder, target, checkpoint, waves))
+    source, name_glob = table_source(spark, folder, "payer_states")
+    run_to_end(first_cancellation_stream_query(spark, source, target, checkpoint, waves, name_glob=name_glob))
     return first_cancellation_table(spark, target)
 
 
@@ -70,7 +71,8 @@ def status_upsert_query(spark: SparkSession, source_folder: str, target: str, ch
 def payer_status_upsert_stream(spark: SparkSession, folder: str, target: str | None = None,
                                checkpoint: str | None = None) -> DataFrame:
     target, checkpoint = _work(spark, "status_upsert_stream", target, checkpoint)
-    run_to_end(status_upsert_query(spark, folder, target, checkpoint))
+    source, name_glob = table_source(spark, folder, "payer_states")
+    run_to_end(status_upsert_query(spark, source, target, checkpoint, name_glob=name_glob))
     return current_status_table(spark, target)
 
 
@@ -109,7 +111,8 @@ def storno_window_table(spark: SparkSession, target: str) -> DataFrame:
 def storno_counts_windowed_stream(spark: SparkSession, folder: str, target: str | None = None,
                                   checkpoint: str | None = None) -> DataFrame:
     target, checkpoint = _work(spark, "storno_windows", target, checkpoint)
-    run_to_end(storno_window_query(spark, folder, target, checkpoint))
+    source, name_glob = table_source(spark, folder, "payer_states")
+    run_to_end(storno_window_query(spark, source, target, checkpoint, name_glob=name_glob))
     return storno_window_table(spark, target)
 
 

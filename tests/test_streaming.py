@@ -110,3 +110,16 @@ def test_row_fingerprint_separates_close_rows(spark):
     df = spark.createDataFrame(rows, "x string, y string, z string, t timestamp_ntz")
     keys = [r[0] for r in df.select(row_fingerprint(df.columns)).collect()]
     assert len(set(keys)) == 4 and keys[0] == keys[4]
+
+
+def test_tables_stored_as_directories_stream_too(spark, small, work):
+    folder = f"{work}/lake"
+    for name, schema in (("service_rows", SERVICE_ROWS_SCHEMA), ("payer_states", PAYER_STATES_SCHEMA)):
+        spark.read.schema(schema).parquet(f"{small}/{name}.parquet").repartition(3) \
+            .write.parquet(f"{folder}/{name}.parquet")
+    same, why = compare(ingest.service_rows_stream_ingest(spark, folder),
+                        "SELECT DISTINCT *, CAST(REPORT_DATE AS DATE) AS report_day FROM service_rows", small)
+    assert same, why
+    same, why = compare(status.payer_status_upsert_stream(spark, folder),
+                        status_history.PAYER_STATUS_CURRENT_UPSERT_SQL, small)
+    assert same, why
