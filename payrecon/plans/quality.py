@@ -70,15 +70,17 @@ def late_arriving_rows(spark: SparkSession, folder: str) -> DataFrame:
 def quality_counts(services: DataFrame, waves: DataFrame, horizon=None) -> DataFrame:
     """Rows failing each validation rule, one row per rule, zeros included.
 
-    One pass computes every per-row rule as a conditional count; the wave lookup is a
-    left join against the distinct catalogue ids (a small dimension that Spark may
-    broadcast by its size statistics). Whole-row repeats are counted by a distinct
-    aggregate over all columns.
+    One pass: whole rows are grouped with their copy counts (partial aggregation folds
+    repeats before the shuffle), every rule is a function of a row's values, so it is
+    evaluated once per distinct row and weighted by its copies, and the repeats are the
+    copies beyond the first. The wave lookup joins the distinct rows with the distinct
+    catalogue ids, a small dimension Spark may broadcast by its size statistics.
     """
     limit = as_timestamp(horizon, DEFAULT_HORIZON)
+    copies = services.groupBy(*[F.col(f"`{c}`") for c in services.columns]).agg(F.count(F.lit(1)).alias("_copies"))
     known = waves.where(F.col("ID").isNotNull()).select(F.col("ID").alias("_wave"), F.lit(True).alias("_known")) \
         .distinct()
-    flagged = services.join(known, services["WAVE_ID"] == known["_wave"], "left")
+    flagged = copies.join(known, copies["WAVE_ID"] == known["_wave"], "left")
     cu = F.col("CU_REF_NO")
     rules = {
         "null_payer": F.col("PLATCE_ID").isNull(),
@@ -91,13 +93,12 @@ def quality_counts(services: DataFrame, waves: DataFrame, horizon=None) -> DataF
         "negative_fee": F.col("FEE") < 0,
         "untidy_cu": cu.isNotNull() & (cu != F.upper(F.trim(cu))),
     }
-    totals = flagged.agg(*[F.count(F.when(cond, 1)).alias(name) for name, cond in rules.items()])
-    stacked = totals.select(F.explode(F.array(*[F.struct(F.lit(n).alias("rule"), F.col(n).alias("rows"))
-                                                for n in rules])).alias("x")).select("x.*")
-    copies = services.groupBy(*[F.col(f"`{c}`") for c in services.columns]).agg(F.count(F.lit(1)).alias("c"))
-    repeated = (copies.agg(F.sum(F.col("c") - 1).alias("rows"))
-                .select(F.lit("repeated_row").alias("rule"), F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))
-    return stacked.unionByName(repeated)
+    sums = [F.coalesce(F.sum(F.when(cond, F.col("_copies"))), F.lit(0)).cast("bigint").alias(name)
+            for name, cond in rules.items()]
+    sums.append(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("bigint").alias("repeated_row"))
+    totals = flagged.agg(*sums)
+    return totals.select(F.explode(F.array(*[F.struct(F.lit(n).alias("rule"), F.col(n).alias("rows"))
+                                             for n in QUALITY_RULES])).alias("x")).select("x.*")
 
 
 def service_rows_quality_report(spark: SparkSession, folder: str) -> DataFrame:
