@@ -85,6 +85,36 @@ def split_at_spaces(points: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, n
     return first, end
 
 
+def split_alphanumeric(points: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of letters and digits."""
+    inside = (kind == LETTER) | (kind == NUMBER)
+    first = np.flatnonzero(inside & ~np.r_[False, inside[:-1]])
+    end = np.flatnonzero(inside & ~np.r_[inside[1:], False]) + 1
+    return first, end
+
+
+def _hash_words(points: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the code points of each word."""
+    with np.errstate(over="ignore"):
+        power, inverse = _powers(1 << max(16, int(len(points)).bit_length()))
+        mixed = (points.astype(np.uint64) + np.uint64(1)) * np.uint64(_MIX)
+        mixed ^= mixed >> np.uint64(31)
+        total = np.r_[np.uint64(0), np.cumsum(mixed * power[:len(points)])]
+        return (total[end] - total[first]) * inverse[first] + (end - first).astype(np.uint64) * np.uint64(_MIX)
+
+
+def _points(joined: str) -> np.ndarray:
+    return np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
+
+
+def word_keys(texts: list[str], split: Callable = split_alphanumeric) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of ``texts`` in order, and where each text's words begin."""
+    points = _points(_SEPARATOR.join(texts) + _SEPARATOR)
+    kind = character_classes()[points]
+    first, end = split(points, kind)
+    return _hash_words(points, first, end), np.r_[0, np.searchsorted(first, np.flatnonzero(kind == EDGE))]
+
+
 class WordEncoder:
     """Values of texts, put together from the values of their words.
 
@@ -105,19 +135,13 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All values of ``texts`` in order, and where each text's values begin (one more entry than texts)."""
         joined = _SEPARATOR.join(texts) + _SEPARATOR
-        points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
+        points = _points(joined)
         kind = character_classes()[points]
         first, end = self.split(points, kind)
         edges = np.flatnonzero(kind == EDGE)
         if not len(first):
             return np.empty(0, np.int32), np.zeros(len(texts) + 1, np.int64)
-        with np.errstate(over="ignore"):
-            size = 1 << max(16, int(len(points)).bit_length())
-            power, inverse = _powers(size)
-            mixed = (points.astype(np.uint64) + np.uint64(1)) * np.uint64(_MIX)
-            mixed ^= mixed >> np.uint64(31)
-            total = np.r_[np.uint64(0), np.cumsum(mixed * power[:len(points)])]
-            key = (total[end] - total[first]) * inverse[first] + (end - first).astype(np.uint64) * np.uint64(_MIX)
+        key = _hash_words(points, first, end)
         unique, sample, back = np.unique(key, return_index=True, return_inverse=True)
         at = self._look_up(unique, lambda i: joined[first[sample[i]]:end[sample[i]]])[back]
         lengths = at[:, 1]
@@ -146,14 +170,14 @@ class WordEncoder:
 
 
 def batches_of_texts(batches: Iterator[pa.RecordBatch], text: str = "text",
-                     max_chars: int = 1 << 20) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    """Slices of Arrow batches with about ``max_chars`` characters each, and their texts (null: empty)."""
+                     max_chars: int = 1 << 20, max_texts: int = 100_000) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """Slices of Arrow batches with about ``max_chars`` characters or ``max_texts`` texts each, and their texts (null: empty)."""
     for batch in batches:
         texts = [t or "" for t in batch.column(text).to_pylist()]
         begin = size = 0
         for i, t in enumerate(texts):
             size += len(t)
-            if size >= max_chars or i + 1 == len(texts):
+            if size >= max_chars or i + 1 - begin >= max_texts or i + 1 == len(texts):
                 yield batch.slice(begin, i + 1 - begin), texts[begin:i + 1]
                 begin, size = i + 1, 0
 
