@@ -36,7 +36,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has too. Documents with nothing left go."""
     cut = remove_repeats(docs)
     # A cut may fall within a character; what is left of it is not text.
-    text = F.when(F.col("n_removed") > 0, F.regexp_replace(F.decode("kept", "UTF-8"), "�", "")).otherwise(F.col("text"))
+    text = F.when(F.col("n_removed") > 0, F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")).otherwise(F.col("text"))
     left = cut.where("n_removed < n_bytes or n_bytes = 0").withColumn("text", text)
     return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
