@@ -9,11 +9,13 @@ expression that they name.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 SPACE, LETTER, NUMBER, OTHER, EDGE = range(5)
@@ -123,7 +125,7 @@ class WordEncoder:
     starts afresh, so memory stays bounded.
     """
 
-    def __init__(self, split: Callable, encode_words: Callable[[list[str]], Iterable], max_words: int = 1_500_000):
+    def __init__(self, split: Callable, encode_words: Callable[[list[str]], Iterable], max_words: int = 700_000):
         self.split, self.encode_words, self.max_words = split, encode_words, max_words
         self._clear()
 
@@ -171,15 +173,17 @@ class WordEncoder:
 
 def batches_of_texts(batches: Iterator[pa.RecordBatch], text: str = "text",
                      max_chars: int = 1 << 20, max_texts: int = 100_000) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    """Slices of Arrow batches with about ``max_chars`` characters or ``max_texts`` texts each, and their texts (null: empty)."""
+    """Slices of Arrow batches with about ``max_chars`` bytes or ``max_texts`` texts each, and their texts (null: empty)."""
     for batch in batches:
-        texts = [t or "" for t in batch.column(text).to_pylist()]
-        begin = size = 0
-        for i, t in enumerate(texts):
-            size += len(t)
-            if size >= max_chars or i + 1 - begin >= max_texts or i + 1 == len(texts):
-                yield batch.slice(begin, i + 1 - begin), texts[begin:i + 1]
-                begin, size = i + 1, 0
+        sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+        total = np.r_[0, np.cumsum(sizes, dtype=np.int64)]
+        begin = 0
+        while begin < len(batch):
+            end = int(np.searchsorted(total, total[begin] + max_chars))
+            end = min(max(end, begin + 1), begin + max_texts, len(batch))
+            part = batch.slice(begin, end - begin)
+            yield part, [t or "" for t in part.column(text).to_pylist()]
+            begin = end
 
 
 def lower_nfc(text: str) -> str:
@@ -197,6 +201,7 @@ def library_encoder(path: str, split: Callable) -> WordEncoder:
     The words that ``split`` gives are cut and normalised already, so those steps of the
     tokenizer are left out.
     """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores already
     from tokenizers import Tokenizer, pre_tokenizers
 
     tokenizer = Tokenizer.from_file(path)
