@@ -75,16 +75,20 @@ def build_index(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
                 free += int(taken[free:].argmin())
                 displacement[b], at = -1 - free, np.array([free])
             else:
-                for d in range(64 * size if len(own) else 0):
-                    at = _slot(hashes[own], d, size)
-                    if not taken[at].any() and len(np.unique(at)) == len(at):
-                        displacement[b] = d
+                d = 0 if len(own) else None
+                while d is not None and d < 64 * size:  # 256 displacements at a time
+                    tried = np.sort(_slot(hashes[own][:, None], np.arange(d, d + 256), size), axis=0)
+                    fine = np.flatnonzero(~taken[tried].any(axis=0) & (tried[1:] != tried[:-1]).all(axis=0))
+                    if len(fine):
+                        displacement[b] = d + fine[0]
                         break
+                    d += 256
                 else:
                     if len(own):
                         done = False
                         break
                     continue
+                at = _slot(hashes[own], displacement[b], size)
             slots[own], taken[at] = at, True
         if done:
             return displacement, slots, seed
