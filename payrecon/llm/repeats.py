@@ -104,6 +104,35 @@ def _string_hashes(rows: np.ndarray) -> np.ndarray:
         return _scramble((total[:, LENGTH:] - total[:, :-LENGTH]) * inverse[:rows.shape[1] - LENGTH + 1])
 
 
+def squeeze(values: np.ndarray) -> bytes:
+    """An array's bytes, compressed, after their number."""
+    raw = np.ascontiguousarray(values).view(np.uint8)
+    return len(raw).to_bytes(8, "little") + pa.Codec("zstd", 5).compress(raw, asbytes=True)
+
+
+def expand(packed: bytes, kind: type) -> np.ndarray:
+    size = int.from_bytes(packed[:8], "little")
+    return np.frombuffer(pa.decompress(packed[8:], size, "zstd"), kind) if size else np.empty(0, kind)
+
+
+def squeeze_sorted(names: np.ndarray) -> bytes:
+    """Ascending numbers, kept as their steps."""
+    return squeeze(np.diff(names, prepend=np.uint64(0)))
+
+
+def expand_sorted(packed: bytes) -> np.ndarray:
+    return np.cumsum(expand(packed, np.uint64), dtype=np.uint64)
+
+
+def _digests(text: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Hash of the ``size`` bytes from each beginning."""
+    table, power, _ = _hashing()
+    at = np.arange(LENGTH + REACH - 1)
+    with np.errstate(over="ignore"):
+        parts = table[text[begin[:, None] + at]] * power[at]
+        return _scramble(np.where(at < size[:, None], parts, np.uint64(0)).sum(axis=1, dtype=np.uint64) + size.astype(np.uint64))
+
+
 class Chunk:
     """Some documents, as Arrow rows, and the bytes of their texts."""
 
@@ -165,28 +194,33 @@ def _table(names: list[str], kinds: list[pa.DataType], rows: list[tuple]) -> pa.
     return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
 
-def shared_names(asked: pa.Table) -> pa.Table:
+def shared_names(asked: pa.Table, common: int = COMMON) -> pa.Table:
     """Which names of each chunk come up in two documents of the corpus."""
-    parts = [np.frombuffer(b, np.uint64) for b in asked.column("names").to_pylist()]
+    parts = [expand_sorted(b) for b in asked.column("names").to_pylist()]
     every = np.concatenate(parts)
     name, back, chunks = np.unique(every >> np.uint64(1), return_inverse=True, return_counts=True)
     tied = chunks > 1
     tied[back[(every & np.uint64(1)).astype(bool)]] = True
-    answer = name << np.uint64(1) | (chunks > COMMON)
+    answer = name << np.uint64(1) | (chunks > common)
     rows, at = [], 0
     for chunk, part in zip(asked.column("chunk").to_pylist(), parts, strict=True):
         own = back[at:at + len(part)]
         at += len(part)
-        rows.append((chunk, answer[own[tied[own]]].tobytes()))
+        rows.append((chunk, squeeze_sorted(answer[own[tied[own]]])))
     return _table(["chunk", "names"], [pa.int64(), pa.binary()], rows)
 
 
 def earlier_suffixes(asked: pa.Table) -> pa.Table:
     """For each stretch asked about, which of its suffixes an earlier document has: one bit each."""
-    get = lambda column, kind: [np.frombuffer(b, kind) for b in asked.column(column).to_pylist()]
+    get = lambda column, kind: [expand(b, kind) for b in asked.column(column).to_pylist()]
     sizes = [len(x) for x in get("ids", np.int64)]
-    name, digest, ids = (np.concatenate(get(c, k)) for c, k in (("names", np.uint64), ("digests", np.uint64), ("ids", np.int64)))
+    name, ids = np.concatenate(get("names", np.uint64)), np.concatenate(get("ids", np.int64))
     width, text = np.concatenate(get("widths", np.uint8)).astype(np.int64), np.concatenate(get("texts", np.uint8))
+    covered = np.where(width > 0, width + LENGTH - 1, 0)
+    begin = np.cumsum(covered) - covered
+    text = np.r_[text, np.zeros(LENGTH + REACH, np.uint8)]
+    digest = np.concatenate([_digests(text, begin[i:i + PIECE // 8], covered[i:i + PIECE // 8]) for i in range(0, len(ids), PIECE // 8)])
+    digest = np.where(width > 0, digest, name)
     _, sample, back = np.unique(digest, return_index=True, return_inverse=True)
     first = np.full(len(sample), _LAST)
     np.minimum.at(first, back, ids)
@@ -195,9 +229,6 @@ def earlier_suffixes(asked: pa.Table) -> pa.Table:
     _, name_of, like = np.unique(name[sample], return_inverse=True, return_counts=True)
     mixed = np.flatnonzero((like[name_of] > 1) & (width[sample] > 0))
     if len(mixed):
-        covered = np.where(width > 0, width + LENGTH - 1, 0)
-        begin = np.cumsum(covered) - covered
-        text = np.r_[text, np.zeros(LENGTH + REACH, np.uint8)]
         hashes = np.concatenate([_string_hashes(text[begin[sample[mixed[i:i + PIECE // 8]], None] + np.arange(LENGTH + REACH - 1)])
                                  for i in range(0, len(mixed), PIECE // 8)])
         real = np.arange(REACH) < width[sample[mixed]][:, None]
@@ -211,15 +242,18 @@ def earlier_suffixes(asked: pa.Table) -> pa.Table:
     bits = np.concatenate([(best[back[i:i + PIECE]] < ids[i:i + PIECE, None]) @ (1 << np.arange(REACH)) for i in range(0, len(ids), PIECE)]).astype(np.uint32)
     parts = np.split(bits, np.cumsum(sizes)[:-1])
     return _table(["chunk", "bucket", "bits"], [pa.int64(), pa.int64(), pa.binary()],
-                  [(c, b, x.tobytes()) for c, b, x in zip(asked.column("chunk").to_pylist(), asked.column("bucket").to_pylist(), parts, strict=True)])
+                  [(c, b, squeeze(x)) for c, b, x in zip(asked.column("chunk").to_pylist(), asked.column("bucket").to_pylist(), parts, strict=True)])
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", chunk_bytes: int = CHUNK_BYTES,
+                   common: int = COMMON) -> DataFrame:
     """``docs`` with ``kept`` (binary: the text without its repeats), ``n_bytes``, ``n_removed`` and ``n_spans``.
 
     A null text counts as empty. A row without an id counts as later than all others; rows
     with the same id do not remove each other's text. Columns that already have the added
-    names are replaced. The rows are written once to the shared working folder, compressed.
+    names are replaced. The rows are written once to the shared working folder, compressed,
+    in chunks of about ``chunk_bytes`` of text; ``common`` is the number of chunks from which
+    a shared name is sent as single suffixes. Neither changes the result.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -231,7 +265,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
         def packed() -> pa.RecordBatch:
             out = pa.BufferOutputStream()
-            with pa.ipc.new_stream(out, waiting[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            with pa.ipc.new_stream(out, waiting[0].schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 9))) as stream:
                 for part in waiting:
                     stream.write_batch(part)
             return pa.record_batch([pa.array([chunk]), pa.array([size]), pa.array([out.getvalue().to_pybytes()], pa.binary())], ["chunk", "n_bytes", "docs"])
@@ -241,11 +275,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             at = 0
             while at < len(batch):
                 before = lengths[at - 1] if at else 0
-                end = min(len(batch), int(np.searchsorted(lengths, before + CHUNK_BYTES - size)) + 1)
+                end = min(len(batch), int(np.searchsorted(lengths, before + chunk_bytes - size)) + 1)
                 waiting.append(batch.slice(at, end - at))
                 size += int(lengths[end - 1] - before)
                 at = end
-                if size >= CHUNK_BYTES:
+                if size >= chunk_bytes:
                     yield packed()
                     chunk, waiting, size = chunk + 1, [], 0
         if waiting:
@@ -261,14 +295,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         for batch in batches:
             for number, packed in zip(batch.column("chunk").to_pylist(), batch.column("docs"), strict=True):
                 names = Chunk(packed.as_buffer(), id_col, text_col).names()
-                rows = [(bucket, number, names[own].tobytes()) for bucket, own in _by_bucket(names >> np.uint64(1), buckets)]
+                rows = [(bucket, number, squeeze_sorted(names[own])) for bucket, own in _by_bucket(names >> np.uint64(1), buckets)]
                 yield from _table(["bucket", "chunk", "names"], [pa.int64(), pa.int64(), pa.binary()], rows).to_batches()
 
     def tied(left: pa.Table, right: pa.Table, column: str) -> Chunk | None:
         if not len(left):
             return None
         chunk = Chunk(left.column("docs")[0].as_buffer(), id_col, text_col)
-        chunk.tie(np.concatenate([np.empty(0, np.uint64), *(np.frombuffer(b, np.uint64) for b in right.column(column).to_pylist() if b)]))
+        chunk.tie(np.concatenate([np.empty(0, np.uint64), *(expand_sorted(b) for b in right.column(column).to_pylist() if b)]))
         return chunk
 
     def ask_suffixes(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -279,8 +313,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 at = chunk.sample[own]
                 width = np.where(chunk.whole[at], chunk.last[at] - chunk.first[at] + 1, 0)
                 text = b"".join(chunk.data[a:a + w + LENGTH - 1].tobytes() for a, w in zip(chunk.first[at].tolist(), width.tolist(), strict=True) if w)
-                rows.append((bucket, number, chunk.name[at].tobytes(), chunk.digest[at].tobytes(), chunk.earliest[own].tobytes(), width.astype(np.uint8).tobytes(), text))
-        return _table(["bucket", "chunk", "names", "digests", "ids", "widths", "texts"], [pa.int64()] * 2 + [pa.binary()] * 5, rows)
+                rows.append((bucket, number, *map(squeeze, (chunk.name[at], chunk.earliest[own], width.astype(np.uint8), np.frombuffer(text, np.uint8)))))
+        return _table(["bucket", "chunk", "names", "ids", "widths", "texts"], [pa.int64()] * 2 + [pa.binary()] * 4, rows)
 
     fields = [f for f in docs.schema if f.name not in added]
     schema = T.StructType([*fields, T.StructField("kept", T.BinaryType()), *(T.StructField(n, T.LongType()) for n in added[1:])])
@@ -290,7 +324,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         bits = np.zeros(len(chunk.sample), np.uint32)
         answers = {b: x for b, x in zip(right.column("bucket").to_pylist(), right.column("bits").to_pylist(), strict=True) if x}
         for bucket, own in _by_bucket(chunk.name[chunk.sample], buckets):
-            bits[own] = np.frombuffer(answers[bucket], np.uint32)
+            bits[own] = expand(answers[bucket], np.uint32)
         later = chunk.ids[chunk.doc] > chunk.earliest[chunk.group]
         bits = np.where(later, np.uint32((1 << REACH) - 1), bits[chunk.group])
         cover = np.zeros(len(chunk.data) + 1, np.int32)
@@ -312,9 +346,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return out
 
     names = (chunks.select("chunk", "docs").mapInArrow(ask_names, "bucket long, chunk long, names binary")
-             .groupBy("bucket").applyInArrow(shared_names, "chunk long, names binary").checkpoint())
+             .groupBy("bucket").applyInArrow(lambda asked: shared_names(asked, common), "chunk long, names binary").checkpoint())
     asked = (chunks.groupBy("chunk").cogroup(names.groupBy("chunk"))
-             .applyInArrow(ask_suffixes, "bucket long, chunk long, names binary, digests binary, ids binary, widths binary, texts binary"))
+             .applyInArrow(ask_suffixes, "bucket long, chunk long, names binary, ids binary, widths binary, texts binary"))
     answers = asked.groupBy("bucket").applyInArrow(earlier_suffixes, "chunk long, bucket long, bits binary")
     both = names.select("chunk", "names", F.lit(None).cast("long").alias("bucket"), F.lit(None).cast("binary").alias("bits")) \
         .unionByName(answers.select("chunk", F.lit(None).cast("binary").alias("names"), "bucket", "bits"))
