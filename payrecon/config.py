@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import tempfile
 import uuid
 
@@ -48,14 +49,16 @@ def build_session(master: str | None = None, app_name: str = "payrecon",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint dir). Only when
-    neither is set, as in a local test session, a fresh local folder is created and
-    registered so that ``DataFrame.checkpoint()`` works.
+    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint dir). A local session
+    without either gets a fresh local folder, registered so that ``DataFrame.checkpoint()``
+    works. On a cluster the executors could not share such a folder, so an error is raised.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="payrecon-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():

@@ -46,7 +46,11 @@ def as_date(value: str | dt.date | dt.datetime | None, default: dt.date) -> dt.d
         return value.date()
     if isinstance(value, dt.date):
         return value
-    text = str(value).strip()[:10]
+    text = str(value).strip()
+    try:
+        return dt.datetime.fromisoformat(text).date()
+    except ValueError:
+        pass
     for fmt in DAY_FORMATS:
         try:
             return dt.datetime.strptime(text, fmt).date()

@@ -1,63 +1,63 @@
-"""Keyed merge into a Parquet table split into hash buckets.
-
-Each merge reduces the incoming rows to one per key, reads only the buckets those
-keys hash to, combines old and new rows per key with a caller-given "winner" order,
-and rewrites just those buckets with dynamic partition overwrite. The winner rule is
-a maximum, so merging the same rows twice, or in another order or split, gives the
-same table. The merged buckets are checkpointed to the shared checkpoint folder
-before the overwrite, because a table cannot be overwritten while it is being read.
-
-Without a transactional table format the overwrite of a bucket is not atomic: a
-failure between removing a bucket's old files and moving in the new ones loses that
-bucket's older rows. Deployments with Delta Lake or Iceberg should use MERGE INTO.
+"""Keyed merge into a Parquet table kept as numbered versions.
+
+Each merge reduces the incoming rows to one per key, combines them with the newest finished
+version by a caller-given "winner" order, and writes the result as the next version. The
+winner rule is a maximum, so merging the same rows twice, or in another order or split,
+gives the same table. A version counts only once its write has finished; one that was
+stopped half-way is passed over, so the table never loses rows.
+
+The version before the newest stays for readers. Older ones are removed if this process
+wrote them; those of earlier runs are left to the deployment's clean-up.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrecon.config import checkpoint_root
+from payrecon.operators.append import visible_names
+
+_written: dict[str, list[int]] = {}
+
 
-BUCKET = "_bucket"
+def _path(target: str, version: int) -> str:
+    return f"{target.rstrip('/')}/version-{version:09d}"
 
 
-def path_exists(spark, path: str) -> bool:
+def versions(spark: SparkSession, target: str) -> tuple[int | None, int]:
+    """The newest finished version of the table (None without one), and the next free number."""
+    numbers = sorted((int(n.removeprefix("version-")) for n in visible_names(spark, target) if n.startswith("version-")), reverse=True)
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")) or (
-        fs.exists(hpath) and len(fs.listStatus(hpath)) > 0)
+    for number in numbers:
+        marker = jvm.org.apache.hadoop.fs.Path(f"{_path(target, number)}/_SUCCESS")
+        if marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker):
+            return number, numbers[0] + 1
+    return None, numbers[0] + 1 if numbers else 0
 
 
 def reduce_to_winners(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """One row per key: the greatest by ``order`` (nulls lowest), other columns carried along."""
-    rest = [c for c in rows.columns if c not in keys and c not in order and c != BUCKET]
+    rest = [c for c in rows.columns if c not in keys and c not in order]
     best = rows.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_w"))
     return best.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in order + rest])
 
 
-def merge_into(batch: DataFrame, target: str, keys: list[str], order: list[str], buckets: int = 64) -> None:
-    """Merge ``batch`` into the bucketed table at ``target`` (created on first use)."""
+def merge_into(batch: DataFrame, target: str, keys: list[str], order: list[str]) -> None:
+    """Merge ``batch`` into the table at ``target`` (created on first use)."""
     spark = batch.sparkSession
-    incoming = reduce_to_winners(batch, keys, order)
-    incoming = incoming.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
-    # The table holds one row per key, so hash buckets are balanced whatever the skew of
-    # the incoming rows; one task per bucket writes one file per bucket.
-    if not path_exists(spark, target):
-        incoming.repartition(buckets, BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(target)
-        return
-    touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]  # at most `buckets` values
-    if not touched:
-        return
-    existing = spark.read.parquet(target).where(F.col(BUCKET).isin(touched)).select(*incoming.columns)
-    merged = reduce_to_winners(existing.unionByName(incoming), keys, order)
-    merged = merged.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
-    checkpoint_root(spark)
-    stable = merged.checkpoint(eager=True)
-    (stable.repartition(len(touched), BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(target))
-
-
-def read_merged(spark, target: str) -> DataFrame:
-    return spark.read.parquet(target).drop(BUCKET)
+    newest, following = versions(spark, target)
+    if newest is not None:
+        batch = spark.read.parquet(_path(target, newest)).select(batch.columns).unionByName(batch)
+    reduce_to_winners(batch, keys, order).write.parquet(_path(target, following))
+    own = _written.setdefault(target, [])
+    own.append(following)
+    while len(own) > 2:
+        old = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_path(target, own.pop(0)))
+        old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
+
+
+def read_merged(spark: SparkSession, target: str) -> DataFrame:
+    newest, _ = versions(spark, target)
+    if newest is None:
+        raise FileNotFoundError(f"no finished table at {target}")
+    return spark.read.parquet(_path(target, newest))

@@ -2,10 +2,9 @@
 
 Rows are read with the declared schema. A row is quarantined, with every reason it
 fails, when its report date is missing or later than the as-of day, its payer or wave
-is missing, or its wave is not in the catalogue. Accepted rows are written once per
-distinct whole row, partitioned by report day. Both tables are written with dynamic
-partition overwrite, so re-running the job, or resuming it after a failure, rewrites
-the same partitions with the same rows: nothing is lost or doubled.
+is missing, or its wave is not in the catalogue. Both tables are partitioned by report day
+and hold each distinct row once. A run adds only the rows that they lack, so late rows join
+their day, and running again or going on after a failure neither loses nor doubles any.
 """
 
 from __future__ import annotations
@@ -17,10 +16,9 @@ from pyspark.sql import functions as F
 
 from payrecon.config import DEFAULT_AS_OF, new_work_dir
 from payrecon.functions.params import as_date, midnight
+from payrecon.operators.append import append_new_rows, appended_table
 from payrecon.sources import tables
 
-DAY = "report_day"
-
 
 def quarantine_reasons(rows: DataFrame, waves: DataFrame, as_of) -> DataFrame:
     """Add ``reasons``: the names of the rules a row fails (empty when accepted)."""
@@ -40,21 +38,15 @@ def quarantine_reasons(rows: DataFrame, waves: DataFrame, as_of) -> DataFrame:
 
 
 def ingest_rows(rows: DataFrame, waves: DataFrame, target: str, quarantine: str, as_of=None) -> DataFrame:
-    """Split, deduplicate and write; return the accepted table as written."""
-    spark = rows.sparkSession
+    """Add accepted rows to ``target`` and rejected ones, with their reasons, to ``quarantine``.
+
+    Returns the accepted rows dated up to the as-of day.
+    """
+    day = as_date(as_of, DEFAULT_AS_OF)
     checked = quarantine_reasons(rows, waves, as_of)
-    # A range exchange on (day, load id) both co-locates whole-row repeats for the
-    # deduplication (which reuses it) and gives each writer task a contiguous slice of
-    # days, so files per day stay few and sorted by load id.
-    accepted = (checked.where(F.size("reasons") == 0).drop("reasons")
-                .withColumn(DAY, F.to_date("REPORT_DATE"))
-                .repartitionByRange(DAY, "REPORT_ID").dropDuplicates())
-    rejected = checked.where(F.size("reasons") > 0).withColumn(DAY, F.to_date("REPORT_DATE"))
-    (accepted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(DAY).parquet(target))
-    (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(DAY).parquet(quarantine))
-    return spark.read.parquet(target)
+    append_new_rows(checked.where(F.size("reasons") == 0).drop("reasons"), target)
+    append_new_rows(checked.where(F.size("reasons") > 0), quarantine)
+    return appended_table(rows.sparkSession, target).where(F.col("REPORT_DATE") < midnight(day + dt.timedelta(days=1)))
 
 
 def service_rows_ingest(spark: SparkSession, folder: str, as_of=None, target: str | None = None,

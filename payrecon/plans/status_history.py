@@ -26,9 +26,9 @@ def mergeable(payer_states: DataFrame) -> DataFrame:
             .select("ID_PLATCE", *STATUS_ORDER))
 
 
-def merge_status_batch(batch: DataFrame, target: str, buckets: int = 64) -> None:
+def merge_status_batch(batch: DataFrame, target: str) -> None:
     """Merge status rows into the current-status table: new payers inserted, newer rows win."""
-    merge_into(mergeable(batch), target, ["ID_PLATCE"], STATUS_ORDER, buckets)
+    merge_into(mergeable(batch), target, ["ID_PLATCE"], STATUS_ORDER)
 
 
 def current_status_table(spark: SparkSession, target: str) -> DataFrame:
@@ -36,14 +36,10 @@ def current_status_table(spark: SparkSession, target: str) -> DataFrame:
                                              F.col("REPORT_DATE").alias("updated_at"))
 
 
-def payer_status_current_upsert(spark: SparkSession, folder: str, target: str | None = None,
-                                 split_at=dt.datetime(2025, 9, 20)) -> DataFrame:
-    """Merge the status rows in two batches (before and from ``split_at``) and return the table."""
+def payer_status_current_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Merge the status rows into the current-status table and return it."""
     path = target or new_work_dir(spark, "current_status") + "/table"
-    states = tables.payer_states(spark, folder)
-    boundary = ntz(as_timestamp(split_at, split_at))
-    merge_status_batch(states.where(F.col("REPORT_DATE") >= boundary), path)
-    merge_status_batch(states.where(F.col("REPORT_DATE") < boundary), path)
+    merge_status_batch(tables.payer_states(spark, folder), path)
     return current_status_table(spark, path)
 
 

@@ -1,53 +1,22 @@
 """Continuous ingest of service rows into a day-partitioned table, whole-row repeats dropped.
 
-The target table itself is the deduplication state: each micro-batch is reduced to
-its distinct rows, and rows already in the target are removed by an anti join on
-(report day, row fingerprint) against the partitions of the days the batch touches.
-The fingerprint column (SHA-256 of the whole row) is stored with the rows, so the
-lookup reads two narrow columns of those days instead of every column. A replayed
-batch therefore adds nothing, and no row is dropped for arriving late. Streaming state
-stays empty however long it runs.
+The target table itself is the deduplication state: each micro-batch adds only the rows that
+the table lacks. A replayed batch therefore adds nothing, and no row is dropped for arriving
+late. Streaming state stays empty however long it runs.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from payrecon.config import new_work_dir
-from payrecon.functions.rowkey import row_fingerprint
-from payrecon.operators.merge import path_exists
+from payrecon.operators.append import append_new_rows, appended_table
 from payrecon.sources.tables import SERVICE_ROWS_SCHEMA
 from payrecon.streaming.common import file_stream, run_to_end, start, table_source
 
-DAY = "report_day"
-ROW_KEY = "_row_key"
-
-
-def with_report_day(df: DataFrame) -> DataFrame:
-    return df.withColumn(DAY, F.to_date("REPORT_DATE"))
-
-
-def append_new_rows(batch: DataFrame, target: str) -> None:
-    """Append the batch's distinct rows that the target does not hold yet, partitioned by report day."""
-    spark = batch.sparkSession
-    source_columns = batch.columns
-    rows = (with_report_day(batch).repartitionByRange(DAY, "REPORT_ID").dropDuplicates()
-            .withColumn(ROW_KEY, row_fingerprint(source_columns)))
-    if path_exists(spark, target):
-        days = [r[0] for r in rows.select(DAY).distinct().collect()]  # bounded by calendar days in the batch
-        known_days = [d for d in days if d is not None]
-        touched = F.col(DAY).isin(known_days) if known_days else F.lit(False)
-        if len(known_days) < len(days):
-            touched = touched | F.col(DAY).isNull()
-        existing = spark.read.parquet(target).where(touched).select(DAY, ROW_KEY)
-        cond = [rows[DAY].eqNullSafe(existing[DAY]), rows[ROW_KEY] == existing[ROW_KEY]]
-        rows = rows.join(existing, cond, "left_anti")
-    rows.write.mode("append").partitionBy(DAY).parquet(target)
-
 
 def ingest_stream(spark: SparkSession, source_folder: str, target: str, checkpoint: str,
-                  name_glob: str = "service_rows.parquet", max_files_per_trigger: int | None = 1,
+                  name_glob: str = "service_rows.parquet", max_files_per_trigger: int | None = None,
                   available_now: bool = True):
     stream = file_stream(spark, source_folder, SERVICE_ROWS_SCHEMA, name_glob, max_files_per_trigger)
     return start(stream, lambda df, _id: append_new_rows(df, target), checkpoint, "append", available_now)
@@ -60,12 +29,7 @@ def service_rows_stream_ingest(spark: SparkSession, folder: str, target: str | N
     checkpoint = checkpoint or f"{work}/checkpoint"
     source, name_glob = table_source(spark, folder, "service_rows")
     run_to_end(ingest_stream(spark, source, target, checkpoint, name_glob=name_glob))
-    return ingested_table(spark, target)
-
-
-def ingested_table(spark: SparkSession, target: str) -> DataFrame:
-    """The ingested rows: source columns and report day (the fingerprint left out)."""
-    return spark.read.parquet(target).drop(ROW_KEY)
+    return appended_table(spark, target)
 
 
 SERVICE_ROWS_STREAM_INGEST_SQL = """

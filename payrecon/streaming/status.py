@@ -31,7 +31,7 @@ def _earliest_first(df: DataFrame) -> DataFrame:
 
 def first_cancellation_stream_query(spark: SparkSession, source_folder: str, target: str, checkpoint: str,
                                     waves=DEFAULT_WAVES, name_glob: str = GLOB,
-                                    max_files_per_trigger: int | None = 1, available_now: bool = True):
+                                    max_files_per_trigger: int | None = None, available_now: bool = True):
     """Stateful minimum per key (state in the checkpoint), merged into a keyed table on update.
 
     The merge keeps the earlier time per key, so a replayed update changes nothing and a
@@ -42,7 +42,7 @@ def first_cancellation_stream_query(spark: SparkSession, source_folder: str, tar
               .groupBy(*FIRST_CANCELLATION_KEYS).agg(F.min("REPORT_DATE").alias("START_STORNO_DATE")))
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        merge_into(_earliest_first(batch), target, FIRST_CANCELLATION_KEYS, ["_rank", "START_STORNO_DATE"], 16)
+        merge_into(_earliest_first(batch), target, FIRST_CANCELLATION_KEYS, ["_rank", "START_STORNO_DATE"])
 
     return start(firsts, merge, checkpoint, "update", available_now)
 
@@ -62,10 +62,10 @@ def first_cancellation_stream(spark: SparkSession, folder: str, waves=DEFAULT_WA
 # ---- current status per payer ----------------------------------------------------------
 
 def status_upsert_query(spark: SparkSession, source_folder: str, target: str, checkpoint: str,
-                        name_glob: str = GLOB, max_files_per_trigger: int | None = 1, available_now: bool = True):
+                        name_glob: str = GLOB, max_files_per_trigger: int | None = None, available_now: bool = True):
     """Each micro-batch is merged into the current-status table; the table is the only state."""
     stream = file_stream(spark, source_folder, PAYER_STATES_SCHEMA, name_glob, max_files_per_trigger)
-    return start(stream, lambda df, _id: merge_status_batch(df, target, 16), checkpoint, "append", available_now)
+    return start(stream, lambda df, _id: merge_status_batch(df, target), checkpoint, "append", available_now)
 
 
 def payer_status_upsert_stream(spark: SparkSession, folder: str, target: str | None = None,
@@ -82,7 +82,7 @@ WINDOW_KEYS = ["WAVE_ID", "window_start", "ID_PLATCE"]
 
 
 def storno_window_query(spark: SparkSession, source_folder: str, target: str, checkpoint: str,
-                        name_glob: str = GLOB, max_files_per_trigger: int | None = 1, available_now: bool = True):
+                        name_glob: str = GLOB, max_files_per_trigger: int | None = None, available_now: bool = True):
     """Stateful count per (wave, day window, payer); updated counts replace older ones in the table.
 
     Keeping the payer in the state key makes the distinct-payer count exact (streaming
@@ -97,7 +97,7 @@ def storno_window_query(spark: SparkSession, source_folder: str, target: str, ch
                          F.col("window.end").alias("window_end"), "ID_PLATCE", "storno_rows")
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        merge_into(batch, target, WINDOW_KEYS, ["storno_rows"], 16)
+        merge_into(batch, target, WINDOW_KEYS, ["storno_rows"])
 
     return start(flat, merge, checkpoint, "update", available_now)
 

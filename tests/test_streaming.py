@@ -7,6 +7,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from payrecon.operators.append import appended_table
 from payrecon.oracle import compare
 from payrecon.plans import status_history
 from payrecon.sources.tables import PAYER_STATES_SCHEMA, SERVICE_ROWS_SCHEMA
@@ -52,7 +53,7 @@ def test_ingest_survives_restart_and_replay(spark, small, work):
     run_to_end(ingest.ingest_stream(spark, source, target, ckpt, name_glob="*.parquet"))
     drop_last_commit(ckpt)
     run_to_end(ingest.ingest_stream(spark, source, target, ckpt, name_glob="*.parquet"))
-    same, why = compare(ingest.ingested_table(spark, target),
+    same, why = compare(appended_table(spark, target),
                         "SELECT DISTINCT *, CAST(REPORT_DATE AS DATE) AS report_day FROM service_rows", small)
     assert same, why
 
@@ -93,9 +94,9 @@ def test_first_cancellation_and_windows_after_restart(spark, small, work):
 def test_merging_a_batch_twice_changes_nothing(spark, small, work):
     states = spark.read.parquet(f"{small}/payer_states.parquet")
     target = f"{work}/current"
-    status_history.merge_status_batch(states, target, buckets=4)
+    status_history.merge_status_batch(states, target)
     first = sorted(status_history.current_status_table(spark, target).collect())
-    status_history.merge_status_batch(states, target, buckets=4)
+    status_history.merge_status_batch(states, target)
     assert sorted(status_history.current_status_table(spark, target).collect()) == first
 
 
