@@ -29,8 +29,13 @@ def block_index(order: F.Column, bounds: list) -> F.Column:
     return F.size(F.filter(arr, lambda b: b <= order))
 
 
-def prior_maximum(df: DataFrame, order_col: str, value_col: str, out_col: str, blocks: int = 64) -> DataFrame:
-    """Add ``out_col``: the maximum of ``value_col`` over rows whose ``order_col`` is strictly smaller."""
+def prior_maximum(df: DataFrame, order_col: str, value_col: str, out_col: str,
+                  blocks: int | None = None) -> DataFrame:
+    """Add ``out_col``: the maximum of ``value_col`` over rows whose ``order_col`` is strictly smaller.
+
+    The number of blocks follows the session's shuffle partitions unless given.
+    """
+    blocks = blocks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bounds = range_blocks(df, order_col, blocks)
     tagged = df.withColumn("_block", block_index(F.col(order_col), bounds))
     per_block = tagged.groupBy("_block").agg(F.max(value_col).alias("_block_max"))

@@ -91,7 +91,7 @@ def reversals(payer_states: DataFrame) -> DataFrame:
     """Payers reactivated after their first cancellation: first cancellation and first reactivation after it.
 
     Active rows are first reduced to distinct (payer, time) pairs, then joined to the
-    one-row-per-payer cancellation table; AQE splits the partition of a hot payer.
+    one-row-per-payer cancellation table, so a payer brings as many rows as it has times.
     """
     first = payer_first_storno(payer_states)
     active = (payer_states.where((F.col("STAV") == F.lit(ACTIVE)) & F.col("ID_PLATCE").isNotNull()
@@ -111,11 +111,13 @@ def billed_after_first_storno(services: DataFrame, payer_states: DataFrame) -> D
     first = payer_first_storno(payer_states)
     billed = services.where((F.col("SERVICE_STATE") == F.lit("ACTIVE")) & (F.col("FEE") > 0)
                             & F.col("PLATCE_ID").isNotNull())
+    # One row per payer and time before the join, however many accounts a payer has.
+    billed = billed.groupBy("PLATCE_ID", "REPORT_DATE").agg(F.count(F.lit(1)).alias("n"), F.sum("FEE").alias("fees"))
     joined = billed.join(first, billed["PLATCE_ID"] == first["ID_PLATCE"]) \
         .where(F.col("REPORT_DATE") > F.col("first_storno"))
     return joined.groupBy("PLATCE_ID", "first_storno").agg(
-        F.count(F.lit(1)).alias("billed_rows"), F.max("REPORT_DATE").alias("last_billed"),
-        F.sum("FEE").alias("fee_sum"))
+        F.sum("n").alias("billed_rows"), F.max("REPORT_DATE").alias("last_billed"),
+        F.sum("fees").cast("decimal(22,2)").alias("fee_sum"))
 
 
 def billed_after_storno(spark: SparkSession, folder: str) -> DataFrame:

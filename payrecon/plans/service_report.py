@@ -241,11 +241,12 @@ def backfill_counts(services: DataFrame, payer_states: DataFrame, waves, first_d
     null_by_c = spread(cancellations.where(F.col("ID_PLATCE").isNull()).select("ls_day", F.lit(1).alias("one")),
                        F.lit(lo_c), F.col("ls_day"), "one", "null_cancelled")
 
-    payer_rows = rows.where(F.col("PLATCE_ID").isNotNull())
+    payer_rows = (rows.where(F.col("PLATCE_ID").isNotNull())
+                  .groupBy("PLATCE_ID", "day").agg(F.count(F.lit(1)).alias("rows")))
     named = cancellations.where(F.col("ID_PLATCE").isNotNull())
     intervals = (payer_rows.join(named, payer_rows["PLATCE_ID"] == named["ID_PLATCE"], "left")
-                 .select(F.date_add("ls_day", 1).alias("lo"), F.col("day").alias("hi"))
-                 .groupBy("lo", "hi").agg(F.count(F.lit(1)).alias("n")))
+                 .select(F.date_add("ls_day", 1).alias("lo"), F.col("day").alias("hi"), "rows")
+                 .groupBy("lo", "hi").agg(F.sum("rows").alias("n")))
     survivors_by_c = spread(intervals, F.coalesce(F.col("lo"), F.lit(lo_c)), F.col("hi"), "n", "survivors")
 
     latest = services.agg(F.max("REPORT_DATE").alias("latest"))
