@@ -7,13 +7,16 @@ that the shingle's count reaches. Two components agree with the probability of t
 Jaccard similarity. Bands of components propose pairs, and every pair is checked on the
 shingles themselves.
 
-A band shared by many texts is never expanded into pairs: each text meets the band's first
-text and one member drawn at random for that band, and groups grow from the links.
+A band shared by many texts is not expanded into all its pairs. First each text meets the
+band's first text, which gathers most groups. Then only texts of one band that are still in
+different groups meet, a few of them at first and more each time, so that most groups have
+grown together before many pairs are tried. In the end every such pair has met.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +32,7 @@ from payrecon.sources.tables import read_table
 
 BANDS, BAND_SIZE = 25, 5  # at a similarity of 0.8 a pair shares a band in 99.99 % of cases
 WORDS = 5
+TURNS = 16
 
 
 def spread(x: np.ndarray, step: int) -> np.ndarray:
@@ -130,14 +134,49 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "id long, elements array<long>")
 
 
-def verified(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (a, b) whose weighted Jaccard similarity is ``threshold`` or more."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = shingle_sets(docs.join(wanted, "id", "left_semi"))
+def verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (a, b, ...) whose weighted Jaccard similarity is ``threshold`` or more."""
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("elements").alias("of_a")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("elements").alias("of_b")), "b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
-    return both.where(common >= threshold * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
+    return both.where(common >= threshold * (F.size("of_a") + F.size("of_b") - common)).select(pairs.columns)
+
+
+def still_apart(met: DataFrame) -> DataFrame:
+    """The rows of ``met`` (id, band, group) whose band holds texts of more than one group."""
+    mixed = met.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
+    return met.join(mixed, "band", "left_semi")
+
+
+def links_between_groups(met: DataFrame, texts: DataFrame, threshold: float) -> DataFrame | None:
+    """Links (a, b) between groups of ``met`` (id, band, group) that hold similar texts of one band.
+
+    Each text has a level by its hash: one in ``TURNS`` reaches level 1, one in ``TURNS`` squared
+    level 2, and so on. From the highest level down, the texts of a level meet all others of
+    their bands that have not had their turn and are not in the same group by then.
+    """
+    apart = still_apart(met).checkpoint()
+    largest = apart.groupBy("band").count().agg(F.max("count")).first()[0]
+    if largest is None:
+        return None
+    sets = shingle_sets(texts.join(apart.select("id").distinct(), "id", "left_semi")).checkpoint()
+    reaches = lambda level: F.pmod(F.xxhash64("id"), F.lit(TURNS ** level)) == 0
+    found = None
+    for level in range(math.ceil(math.log(largest, TURNS)), -1, -1):
+        waiting = apart.where(~reaches(level + 1))
+        ones = waiting.where(reaches(level)).select("band", F.col("id").alias("one"), F.col("group").alias("g"))
+        pairs = (waiting.join(ones, "band").where("group != g")
+                 .select(F.least("id", "one").alias("a"), F.greatest("id", "one").alias("b"),
+                         F.least("group", "g").alias("low"), F.greatest("group", "g").alias("high")).distinct())
+        links = verified(pairs, sets, threshold).select(F.col("low").alias("a"), F.col("high").alias("b")).distinct().checkpoint()
+        if links.isEmpty():
+            continue
+        found = links if found is None else found.unionByName(links)
+        if level:
+            joined = connected_components(links)
+            apart = still_apart(apart.join(joined, apart["group"] == joined["node"], "left")
+                                .select("id", "band", F.coalesce("component", "group").alias("group"))).checkpoint()
+    return found
 
 
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -157,21 +196,16 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, id_col: str =
     # One signature for each set of copies: that of its first document.
     members = (signed.join(firsts.select(F.col("first").alias("id"), F.col("copy_key").alias("own_key")), "id")
                .where("copy_key = own_key").dropDuplicates(["id", "copy_key"])
-               .select("id", F.posexplode("bands").alias("band", "value")))
-    shared = (members.groupBy("band", "value")
-              .agg(F.count("*").alias("n"), F.min("id").alias("hub"), F.min_by("id", F.xxhash64("id", "band")).alias("other"))
-              .where("n > 1").drop("n"))
-    meetings = members.join(shared, ["band", "value"]).select("id", "hub", "other").checkpoint()
-    pair = lambda column: (meetings.where(F.col("id") != F.col(column))
-                           .select(F.least("id", column).alias("a"), F.greatest("id", column).alias("b")).distinct())
-    links = verified(pair("hub"), texts, threshold).checkpoint()
+               .select("id", F.posexplode("bands")).select("id", F.xxhash64("pos", "col").alias("band")))
+    shared = members.groupBy("band").agg(F.count("*").alias("n"), F.min("id").alias("hub")).where("n > 1").drop("n")
+    met = members.join(shared, "band").checkpoint()
+    pairs = met.where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    links = verified(pairs, shingle_sets(texts.join(wanted, "id", "left_semi")), threshold).checkpoint()
     groups = connected_components(links)
-    # Texts that did not match the first text of a band may still match another one.
-    apart = (pair("other").join(groups.select(F.col("node").alias("a"), F.col("component").alias("of_a")), "a", "left")
-             .join(groups.select(F.col("node").alias("b"), F.col("component").alias("of_b")), "b", "left")
-             .where("of_a is null or of_b is null or of_a != of_b").select("a", "b"))
-    more = verified(apart.join(links, ["a", "b"], "left_anti"), texts, threshold).checkpoint()
-    if not more.isEmpty():
+    grouped = met.join(groups, met["id"] == groups["node"], "left").select("id", "band", F.coalesce("component", "id").alias("group"))
+    more = links_between_groups(grouped, texts, threshold)
+    if more is not None:
         groups = connected_components(links.unionByName(more))
     classes = (firsts.join(groups, firsts["first"] == groups["node"], "left")
                .select("copy_key", F.coalesce("component", "first").alias("class_id")))

@@ -114,3 +114,26 @@ def test_top_k_is_exact_with_ties(spark):
     expected = {(q, rank + 1, int(i), int(scores[q, i])) for q in range(0, 400, 50)
                 for rank, i in enumerate([j for j in np.lexsort((np.arange(400), -scores[q])) if j != q][:5])}
     assert {tuple(r) for r in top_k(table, table.where(F.col("vec_id") % 50 == 0), 5).collect()} == expected
+
+
+def test_groups_hold_every_link_of_a_crowd_of_variants(spark):
+    """Variants of one text, many below the threshold to each other: groups equal those of all pairs."""
+    draw = random.Random(5)
+    base = [f"word{i}" for i in range(120)]
+    texts = []
+    for _ in range(150):  # made-up variants: some words replaced, each breaking up to five shingles
+        words = list(base)
+        for place in draw.sample(range(120), draw.randint(0, 5)):
+            words[place] = f"other{draw.randint(0, 3)}"
+        texts.append(words)
+    sets = [{tuple(w[i:i + 5]) for i in range(116)} for w in texts]
+    root = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    rows = [(i, " ".join(w)) for i, w in enumerate(texts)]
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in got} == dict(enumerate(root))
+    assert 1 < len(set(root)) < len(root)
