@@ -7,16 +7,14 @@ that the shingle's count reaches. Two components agree with the probability of t
 Jaccard similarity. Bands of components propose pairs, and every pair is checked on the
 shingles themselves.
 
-A band shared by many texts is not expanded into all its pairs. First each text meets the
-band's first text, which gathers most groups. Then only texts of one band that are still in
-different groups meet, a few of them at first and more each time, so that most groups have
-grown together before many pairs are tried. In the end every such pair has met.
+A band shared by many texts is not expanded into pairs. First each text meets the band's
+first text, which gathers most groups. Bands that still hold several groups are then cut into
+blocks of bounded size, and every two blocks of a band are compared in a task of their own.
 """
 
 from __future__ import annotations
 
 import hashlib
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,7 +30,7 @@ from payrecon.sources.tables import read_table
 
 BANDS, BAND_SIZE = 25, 5  # at a similarity of 0.8 a pair shares a band in 99.99 % of cases
 WORDS = 5
-TURNS = 16
+BLOCK_TEXTS, BLOCK_SHINGLES = 512, 1 << 20  # on average, of the bands compared in blocks
 
 
 def spread(x: np.ndarray, step: int) -> np.ndarray:
@@ -142,41 +140,49 @@ def verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return both.where(common >= threshold * (F.size("of_a") + F.size("of_b") - common)).select(pairs.columns)
 
 
-def still_apart(met: DataFrame) -> DataFrame:
-    """The rows of ``met`` (id, band, group) whose band holds texts of more than one group."""
-    mixed = met.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-    return met.join(mixed, "band", "left_semi")
-
-
-def links_between_groups(met: DataFrame, texts: DataFrame, threshold: float) -> DataFrame | None:
-    """Links (a, b) between groups of ``met`` (id, band, group) that hold similar texts of one band.
-
-    Each text has a level by its hash: one in ``TURNS`` reaches level 1, one in ``TURNS`` squared
-    level 2, and so on. From the highest level down, the texts of a level meet all others of
-    their bands that have not had their turn and are not in the same group by then.
-    """
-    apart = still_apart(met).checkpoint()
-    largest = apart.groupBy("band").count().agg(F.max("count")).first()[0]
-    if largest is None:
-        return None
-    sets = shingle_sets(texts.join(apart.select("id").distinct(), "id", "left_semi")).checkpoint()
-    reaches = lambda level: F.pmod(F.xxhash64("id"), F.lit(TURNS ** level)) == 0
-    found = None
-    for level in range(math.ceil(math.log(largest, TURNS)), -1, -1):
-        waiting = apart.where(~reaches(level + 1))
-        ones = waiting.where(reaches(level)).select("band", F.col("id").alias("one"), F.col("group").alias("g"))
-        pairs = (waiting.join(ones, "band").where("group != g")
-                 .select(F.least("id", "one").alias("a"), F.greatest("id", "one").alias("b"),
-                         F.least("group", "g").alias("low"), F.greatest("group", "g").alias("high")).distinct())
-        links = verified(pairs, sets, threshold).select(F.col("low").alias("a"), F.col("high").alias("b")).distinct().checkpoint()
-        if links.isEmpty():
-            continue
-        found = links if found is None else found.unionByName(links)
-        if level:
-            joined = connected_components(links)
-            apart = still_apart(apart.join(joined, apart["group"] == joined["node"], "left")
-                                .select("id", "band", F.coalesce("component", "group").alias("group"))).checkpoint()
-    return found
+def join_similar(texts: pa.Table, threshold: float) -> pa.Table:
+    """Links (a, b) that join the groups of similar texts, given as (group, elements)."""
+    group, elements = texts["group"].to_numpy(), texts["elements"].combine_chunks()
+    n, lengths = len(group), elements.value_lengths().to_numpy()
+    owner = np.repeat(np.arange(n), lengths)
+    _, column, uses = np.unique(elements.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    shared = uses[column] > 1
+    column, owner = (np.cumsum(uses > 1) - 1)[column[shared]], owner[shared]
+    order = np.argsort(column)
+    column, owner = column[order], owner[order]
+    common, columns = np.zeros((n, n), np.float32), int((uses > 1).sum())
+    for start in range(0, columns, 4096):
+        width = min(4096, columns - start)
+        a, b = np.searchsorted(column, [start, start + width])
+        has = np.zeros((n, width), np.float32)
+        has[owner[a:b], column[a:b] - start] = 1
+        common += has @ has.T
+    similar = common >= threshold * (lengths[:, None] + lengths[None, :] - common)
+    np.fill_diagonal(similar, True)
+    label, before = group, None
+    while before is None or (label != before).any():
+        label, before = np.where(similar, label[None, :], np.iinfo(np.int64).max).min(axis=1), label
+    links = np.unique(np.c_[group, label][group != label], axis=0).reshape(-1, 2)
+    return pa.table({"a": links[:, 0], "b": links[:, 1]})
+
+
+def links_between_groups(met: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) between groups of ``met`` (id, band, group) that hold similar texts of one band."""
+    # Of bands with the same texts, one is enough.
+    mixed = (met.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n"),
+                                     F.bit_xor(F.xxhash64("id")).alias("texts"))
+             .where("low != high").groupBy("texts", "n").agg(F.min("band").alias("band")))
+    apart = met.join(mixed, "band", "left_semi").checkpoint()
+    sets = shingle_sets(texts.join(apart.select("id").distinct(), "id", "left_semi")).distinct().checkpoint()
+    sized = apart.distinct().join(sets.groupBy("id").agg(F.sum(F.size("elements")).alias("size")), "id")
+    cuts = sized.groupBy("band").agg(F.ceil(F.greatest(F.sum("size") / BLOCK_SHINGLES, F.count("*") / BLOCK_TEXTS)).alias("blocks"))
+    block = F.pmod(F.xxhash64("id"), "blocks")
+    dealt = (sized.join(cuts, "band").select("id", "group", "band", "blocks", block.alias("own"),
+                                              F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+             .where("own != other or blocks = 1")
+             .select("id", "group", "band", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two")))
+    return (dealt.join(sets, "id").groupBy("band", "one", "two")
+            .applyInArrow(lambda table: join_similar(table, threshold), "a long, b long").distinct().checkpoint())
 
 
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -205,7 +211,7 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, id_col: str =
     groups = connected_components(links)
     grouped = met.join(groups, met["id"] == groups["node"], "left").select("id", "band", F.coalesce("component", "id").alias("group"))
     more = links_between_groups(grouped, texts, threshold)
-    if more is not None:
+    if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
     classes = (firsts.join(groups, firsts["first"] == groups["node"], "left")
                .select("copy_key", F.coalesce("component", "first").alias("class_id")))
