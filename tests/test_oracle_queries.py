@@ -3,8 +3,8 @@
 import pytest
 
 from payrecon.oracle import compare
-from payrecon.plans import (cancellations, identity, ingest, quality, service_analytics, service_report, snapshots,
-                            status_history, waves)
+from payrecon.plans import (cancellations, discrepancies, identity, ingest, quality, reconciliation, service_analytics,
+                            service_history, service_report, snapshots, status_history, waves)
 from payrecon.streaming import ingest as stream_ingest
 from payrecon.streaming import status as status_streams
 
@@ -56,6 +56,12 @@ CASES = [
     (status_history.payer_status_spells, status_history.PAYER_STATUS_SPELLS_SQL),
     (status_history.payer_status_transitions, status_history.PAYER_STATUS_TRANSITIONS_SQL),
     (identity.payer_identity_clusters, identity.PAYER_IDENTITY_CLUSTERS_SQL),
+    (reconciliation.register_reconciliation, reconciliation.REGISTER_RECONCILIATION_SQL),
+    (reconciliation.service_termination_plan, reconciliation.SERVICE_TERMINATION_PLAN_SQL),
+    (reconciliation.fee_bridge_by_wave, reconciliation.FEE_BRIDGE_BY_WAVE_SQL),
+    (service_history.service_history_table, service_history.SERVICE_HISTORY_TABLE_SQL),
+    (discrepancies.discrepancy_resolution_times, discrepancies.DISCREPANCY_RESOLUTION_TIMES_SQL),
+    (discrepancies.wave_cutover_readiness, discrepancies.WAVE_CUTOVER_READINESS_SQL),
     (ingest.service_rows_ingest, ingest.SERVICE_ROWS_INGEST_SQL),
     (status_streams.first_cancellation_stream, status_streams.FIRST_CANCELLATION_STREAM_SQL),
     (status_streams.payer_status_upsert_stream, status_history.PAYER_STATUS_CURRENT_UPSERT_SQL),
