@@ -1,70 +1,25 @@
-"""Frequent items in one pass: a mergeable Misra–Gries summary per partition.
-
-Each task keeps at most ``k`` counters (pandas ``value_counts`` per Arrow batch,
-merged and pruned by subtracting the (k+1)-th largest count), and emits them with
-its row total. Summaries are merged by adding counters per item. Every estimate is
-an undercount by at most N/(k+1) (Agarwal et al., "Mergeable summaries", 2012), so
-the shuffle carries at most ``k`` rows per task whatever the data size.
-"""
+"""Frequent items found in one pass with Spark's mergeable top-k sketch."""
 
 from __future__ import annotations
 
-import sys
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from payrecon.config import ship_with_tasks
 from payrecon.functions.params import field_type
 
 
-ship_with_tasks(sys.modules[__name__])
-
-
-def _prune(counts: pd.Series, k: int) -> pd.Series:
-    if len(counts) <= k:
-        return counts
-    threshold = counts.nlargest(k + 1).iloc[-1]
-    kept = counts - threshold
-    return kept[kept > 0]
-
-
-def misra_gries(df: DataFrame, column: str, k: int) -> DataFrame:
-    """Per-task summaries ``(item, count, total)``; the row with null item carries the task's total."""
-    item_type = field_type(df, column)
-
-    def summarize(batches):
-        counts = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            values = pdf[column].dropna()
-            total += len(values)
-            counts = counts.add(values.value_counts(), fill_value=0).astype("int64")
-            if len(counts) > 4 * k:
-                counts = _prune(counts, k)
-        counts = _prune(counts, k)
-        out = pd.DataFrame({"item": list(counts.index) + [None],
-                            "count": list(counts.astype("int64").values) + [0],
-                            "total": [0] * len(counts) + [total]})
-        yield out
-
-    schema = T.StructType([T.StructField("item", item_type), T.StructField("count", T.LongType()),
-                           T.StructField("total", T.LongType())])
-    return df.select(column).mapInPandas(summarize, schema)
-
-
 def heavy_hitters(df: DataFrame, column: str, share: float = 0.01, error: float = 0.0005) -> DataFrame:
     """Items holding at least ``share`` of the non-null rows, with estimated counts.
 
-    ``k = 1/error`` counters bound the undercount by ``error * N``. Items are kept when the
-    estimate reaches ``0.75 * share * N``; with ``error <= share / 4`` every item with a true
-    count of at least ``share * N`` is kept and none below ``share * N / 2``.
+    The sketch tracks enough items to keep each count within ``error`` of all rows. Items are kept
+    when the estimate reaches ``0.75 * share`` of them; with ``error <= share / 4`` every item with a
+    true share of at least ``share`` is kept and none below half of it.
     """
-    k = int(round(1.0 / error))
-    summaries = misra_gries(df, column, k).cache()  # at most k rows per task: one scan of the source
-    n = summaries.agg(F.sum("total")).scalar()
-    merged = summaries.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum("count").alias("estimate"))
-    return merged.where(F.col("estimate") >= F.lit(0.75 * share) * n) \
-        .select(F.col("item").alias(column), F.col("estimate").cast("bigint").alias("rows_estimate"))
+    tracked = math.ceil(3.5 / error)
+    kept = math.ceil(2 / share)
+    sketch = (df.where(F.col(column).isNotNull())
+              .agg(F.expr(f"approx_top_k(`{column}`, {kept}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n")))
+    return (sketch.select(F.explode("top").alias("x"), "n").where(F.col("x.count") >= F.lit(0.75 * share) * F.col("n"))
+            .select(F.col("x.item").cast(field_type(df, column)).alias(column), F.col("x.count").alias("rows_estimate")))

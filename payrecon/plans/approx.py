@@ -1,6 +1,6 @@
 """Approximate dashboards: distinct payers, fee quantiles and heavy-hitter payers.
 
-All three use mergeable summaries (HyperLogLog++, quantile sketches, Misra–Gries)
+All three use mergeable summaries (HyperLogLog++, quantile and top-k sketches)
 that aggregate partially inside each task, so a hot wave or payer never needs its
 rows in one place.
 """

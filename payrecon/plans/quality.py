@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from payrecon.functions.params import as_timestamp, ntz
+from payrecon.functions.rowkey import row_fingerprint
 from payrecon.functions.text import tidy_reference
 from payrecon.operators.prefix import prior_maximum
 from payrecon.sources import tables
@@ -53,11 +54,12 @@ def service_rerun_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def late_loads(services: DataFrame, horizon=None) -> DataFrame:
     """Distinct (REPORT_ID, REPORT_DATE) loaded more than a day after a later-dated row of a smaller REPORT_ID."""
     limit = as_timestamp(horizon, DEFAULT_HORIZON)
-    pairs = (services.where(F.col("REPORT_ID").isNotNull() & F.col("REPORT_DATE").isNotNull()
-                            & (F.col("REPORT_DATE") < ntz(limit)))
-             .select("REPORT_ID", "REPORT_DATE").distinct())
-    with_prior = prior_maximum(pairs, order_col="REPORT_ID", value_col="REPORT_DATE", out_col="prior_max")
-    late = with_prior.where(F.col("prior_max") > F.col("REPORT_DATE") + F.expr("INTERVAL 24 HOURS"))
+    # One row per load: its distinct report times, and the latest of them for the running maximum.
+    loads = (services.where(F.col("REPORT_ID").isNotNull() & (F.col("REPORT_DATE") < ntz(limit)))
+             .groupBy("REPORT_ID").agg(F.collect_set("REPORT_DATE").alias("times"), F.max("REPORT_DATE").alias("latest")))
+    with_prior = prior_maximum(loads, order_col="REPORT_ID", value_col="latest", out_col="prior_max")
+    late = (with_prior.select("REPORT_ID", F.explode("times").alias("REPORT_DATE"), "prior_max")
+            .where(F.col("prior_max") > F.col("REPORT_DATE") + F.expr("INTERVAL 24 HOURS")))
     seconds = (F.unix_micros(F.col("prior_max").cast(T.TimestampType()))
                - F.unix_micros(F.col("REPORT_DATE").cast(T.TimestampType()))) / 1_000_000
     return late.select("REPORT_ID", "REPORT_DATE", "prior_max", F.floor(seconds).cast("bigint").alias("late_seconds"))
@@ -70,17 +72,11 @@ def late_arriving_rows(spark: SparkSession, folder: str) -> DataFrame:
 def quality_counts(services: DataFrame, waves: DataFrame, horizon=None) -> DataFrame:
     """Rows failing each validation rule, one row per rule, zeros included.
 
-    One pass: whole rows are grouped with their copy counts (partial aggregation folds
-    repeats before the shuffle), every rule is a function of a row's values, so it is
-    evaluated once per distinct row and weighted by its copies, and the repeats are the
-    copies beyond the first. The wave lookup joins the distinct rows with the distinct
-    catalogue ids, a small dimension Spark may broadcast by its size statistics.
+    Every rule but the last looks at one row, so those are counted where the rows are read; the wave
+    lookup joins rows counted per wave. Repeats are found by a digest of the whole row, so no
+    notes are shuffled.
     """
     limit = as_timestamp(horizon, DEFAULT_HORIZON)
-    copies = services.groupBy(*[F.col(f"`{c}`") for c in services.columns]).agg(F.count(F.lit(1)).alias("_copies"))
-    known = waves.where(F.col("ID").isNotNull()).select(F.col("ID").alias("_wave"), F.lit(True).alias("_known")) \
-        .distinct()
-    flagged = copies.join(known, copies["WAVE_ID"] == known["_wave"], "left")
     cu = F.col("CU_REF_NO")
     rules = {
         "null_payer": F.col("PLATCE_ID").isNull(),
@@ -88,15 +84,18 @@ def quality_counts(services: DataFrame, waves: DataFrame, horizon=None) -> DataF
         "null_ca": F.col("CA_REF_NO").isNull(),
         "null_date": F.col("REPORT_DATE").isNull(),
         "future_date": F.col("REPORT_DATE") >= ntz(limit),
-        "unknown_wave": F.col("_known").isNull(),
         "bad_state": F.col("SERVICE_STATE").isNull() | ~F.col("SERVICE_STATE").isin(*VALID_STATES),
         "negative_fee": F.col("FEE") < 0,
-        "untidy_cu": cu.isNotNull() & (cu != F.upper(F.trim(cu))),
+        "untidy_cu": cu != tidy_reference(cu),
     }
-    sums = [F.coalesce(F.sum(F.when(cond, F.col("_copies"))), F.lit(0)).cast("bigint").alias(name)
-            for name, cond in rules.items()]
-    sums.append(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("bigint").alias("repeated_row"))
-    totals = flagged.agg(*sums)
+    per_wave = services.groupBy("WAVE_ID").agg(F.count(F.lit(1)).alias("_rows"),
+                                               *[F.count(F.when(cond, 1)).alias(name) for name, cond in rules.items()])
+    known = waves.where(F.col("ID").isNotNull()).select(F.col("ID").alias("WAVE_ID"), F.lit(True).alias("_known")).distinct()
+    sums = {name: F.sum(name) for name in rules} | {"unknown_wave": F.sum(F.when(F.col("_known").isNull(), F.col("_rows")))}
+    repeats = services.groupBy(row_fingerprint(services.columns).alias("_row")).agg((F.count(F.lit(1)) - 1).alias("n")).agg(F.sum("n").alias("repeated_row"))
+    # Both sides are one row.
+    totals = (per_wave.join(known, "WAVE_ID", "left").agg(*[c.alias(name) for name, c in sums.items()]).crossJoin(repeats)
+              .select(*[F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in QUALITY_RULES]))
     return totals.select(F.explode(F.array(*[F.struct(F.lit(n).alias("rule"), F.col(n).alias("rows"))
                                              for n in QUALITY_RULES])).alias("x")).select("x.*")
 

@@ -92,11 +92,17 @@ def top_payers_by_service_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def activity_span(services: DataFrame) -> DataFrame:
-    """Per payer: first and last report time, report days, distinct services, waves and accounts."""
-    return (services.where(F.col("PLATCE_ID").isNotNull()).groupBy("PLATCE_ID").agg(
-        F.min("REPORT_DATE").alias("first_seen"), F.max("REPORT_DATE").alias("last_seen"),
-        F.count_distinct(report_day()).alias("report_days"), F.count_distinct("SERVICE_CODE").alias("services"),
-        F.count_distinct("WAVE_ID").alias("waves"), F.count_distinct("CA_REF_NO").alias("accounts")))
+    """Per payer: first and last report time, report days, distinct services, waves and accounts.
+
+    Rows are reduced to the distinct combinations of what is counted before anything is counted.
+    """
+    counted = {"report_days": "_day", "services": "SERVICE_CODE", "waves": "WAVE_ID", "accounts": "CA_REF_NO"}
+    combinations = (services.where(F.col("PLATCE_ID").isNotNull()).withColumn("_day", report_day())
+                    .groupBy("PLATCE_ID", *counted.values())
+                    .agg(F.min("REPORT_DATE").alias("first"), F.max("REPORT_DATE").alias("last")))
+    return combinations.groupBy("PLATCE_ID").agg(
+        F.min("first").alias("first_seen"), F.max("last").alias("last_seen"),
+        *[F.count_distinct(column).alias(name) for name, column in counted.items()])
 
 
 def payer_activity_span(spark: SparkSession, folder: str) -> DataFrame:

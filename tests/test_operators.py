@@ -22,6 +22,13 @@ def test_heavy_hitters_across_many_tasks(spark):
     assert all(abs(got[p] - exact[p]) <= 0.001 * n for p in got)
 
 
+def test_heavy_hitters_keep_large_ids_apart(spark):
+    big = 2 ** 53
+    df = spark.createDataFrame([(v,) for v in [big] * 60 + [big + 1] * 40 + [None] * 9], "p long")
+    assert {tuple(r) for r in heavy_hitters(df, "p", 0.1).collect()} == {(big, 60), (big + 1, 40)}
+    assert heavy_hitters(df.where("p is null"), "p").count() == 0
+
+
 def test_prior_maximum_with_repeated_order_keys(spark):
     rng = random.Random(11)
     rows = [(rng.randrange(0, 300), rng.randrange(0, 10_000)) for _ in range(3000)]
