@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -22,6 +21,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from payrecon.config import checkpoint_root
+from payrecon.functions.params import midnight
 from payrecon.sources import tables
 
 HORIZON_DAYS = 7
@@ -103,24 +104,29 @@ def status_features(payer_days: DataFrame, payer_states: DataFrame) -> DataFrame
                     F.coalesce(F.datediff("day", F.to_date("last.REPORT_DATE")), F.lit(-1)).alias("days_since_status")))
 
 
-def labelled_payer_days(services: DataFrame, payer_states: DataFrame) -> DataFrame:
-    """Payer-days not yet cancelled, with features and the seven-day cancellation label."""
+def labelled_payer_days(services: DataFrame, payer_states: DataFrame, last_day: dt.date) -> DataFrame:
+    """Payer-days up to ``last_day`` not yet cancelled, with features and the seven-day cancellation label.
+
+    Only the label looks at later rows.
+    """
+    known = F.col("REPORT_DATE") < midnight(last_day + dt.timedelta(days=1))
     first = (payer_states.where((F.col("STAV") == "storno") & F.col("ID_PLATCE").isNotNull()
                                 & F.col("REPORT_DATE").isNotNull())
              .groupBy(F.col("ID_PLATCE").alias("PLATCE_ID")).agg(F.to_date(F.min("REPORT_DATE")).alias("fs_day")))
-    days = service_day_features(services)
+    days = service_day_features(services.where(known))
     days = days.join(first, "PLATCE_ID", "left").where(F.col("fs_day").isNull() | (F.col("fs_day") > F.col("day")))
     days = days.withColumn("label", F.when(F.col("fs_day") <= F.date_add("day", HORIZON_DAYS), 1.0).otherwise(0.0))
-    status = status_features(days.select("PLATCE_ID", "day"), payer_states)
+    status = status_features(days.select("PLATCE_ID", "day"), payer_states.where(known))
     return days.join(status, ["PLATCE_ID", "day"], "left").fillna(0, subset=STATUS_FEATURES)
 
 
 def train_and_score(services: DataFrame, payer_states: DataFrame, train_before=dt.date(2025, 9, 25),
                     score_from=dt.date(2025, 9, 25), score_to=dt.date(2025, 10, 2), seed: int = 7) -> DataFrame:
     """Fit on payer-days before ``train_before``; score payer-days from ``score_from`` to ``score_to``."""
-    # Fitting and scoring both read the payer-days; keep them (one row per payer and day)
-    # instead of recomputing the feature windows for each.
-    data = labelled_payer_days(services, payer_states).fillna(0, subset=FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
+    # Fitting reads the payer-days many times and scoring once more, so they are written once.
+    checkpoint_root(services.sparkSession)
+    last_day = max(train_before - dt.timedelta(days=1), score_to)
+    data = labelled_payer_days(services, payer_states, last_day).fillna(0, subset=FEATURES).checkpoint()
     train = data.where(F.col("day") < F.lit(train_before))
     score = data.where((F.col("day") >= F.lit(score_from)) & (F.col("day") <= F.lit(score_to)))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")

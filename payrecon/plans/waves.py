@@ -33,7 +33,7 @@ def wave_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_wave_list(waves: DataFrame, path: str) -> DataFrame:
     """Write the numbered lines to ``path`` as UTF-8 text, replacing any previous export."""
-    lines = catalog_lines(waves).cache()
+    lines = catalog_lines(waves)
     write_ordered_text(lines, path)
     return lines
 

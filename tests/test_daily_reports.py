@@ -1,4 +1,4 @@
-"""Reports of discrepancies, service history and reconciliation on a few rows made up for the tests."""
+"""Daily reports on a few rows made up for the tests, with the expected results written out."""
 
 import datetime as dt
 from decimal import Decimal
@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from payrecon.plans import discrepancies, reconciliation, service_history
+from payrecon.plans import discrepancies, quality, reconciliation, service_analytics, service_history
 from payrecon.sources.tables import PAYER_STATES_SCHEMA, SERVICE_ROWS_SCHEMA
 
 
@@ -17,13 +17,16 @@ def service(spark, *rows):
                                  SERVICE_ROWS_SCHEMA)
 
 
+def october(day):
+    return dt.date(2025, 10, day)
+
+
 def test_a_discrepancy_lasts_until_the_next_reported_calm_day(spark):
     rows = service(spark, (1, 1, 7, "ACTIVE", "HIGH"), (2, 1, 7, "ACTIVE", None), (3, 4, 7, "ACTIVE", "CRITICAL"),
                    (4, 6, 7, "ACTIVE", "LOW"), (5, 7, 7, "ACTIVE", "HIGH"), (5, 7, 7, "ACTIVE", "HIGH"),
                    (6, 12, 7, "ACTIVE", None), (7, None, 7, "ACTIVE", "HIGH"), (8, 2, None, "ACTIVE", "HIGH"))
     got = sorted(tuple(r)[3:] for r in discrepancies.resolution_times(rows).collect())
-    day = lambda d: dt.date(2025, 10, d)
-    assert got == [(day(1), day(4), day(6), 5), (day(7), day(7), None, None)]
+    assert got == [(october(1), october(4), october(6), 5), (october(7), october(7), None, None)]
 
 
 def test_a_payer_is_ready_in_all_waves_or_in_none(spark):
@@ -69,3 +72,39 @@ def test_fee_bridge_adds_up_with_missing_and_odd_fees(spark):
 def test_a_termination_plan_needs_waves(spark, small):
     with pytest.raises(ValueError, match="wave list"):
         reconciliation.service_termination_plan(spark, small, waves=" , ")
+
+
+def test_churn_counts_days_without_reports(spark):
+    rows = service(spark, (1, 1, 1, None, None), (1, 1, 1, None, None), (2, 1, 2, None, None), (3, 3, 1, None, None),
+                   (4, 3, None, None, None), (5, 9, 1, None, None))
+    got = sorted(tuple(r) for r in service_analytics.payer_churn(rows, october(4)).collect())
+    assert got == [(october(1), 2, 2, 0), (october(2), 0, 0, 2), (october(3), 1, 1, 0), (october(4), 0, 0, 1)]
+
+
+def test_escalations_skip_days_without_a_known_severity(spark):
+    rows = service(spark, (1, 1, 7, None, "LOW"), (2, 3, 7, None, "HIGH"), (3, 3, 7, None, "LOW"), (4, 4, 7, None, "low"),
+                   (5, 5, 7, None, "CRITICAL"), (6, 6, 7, None, None), (7, 7, 7, None, "MEDIUM"))
+    got = sorted(tuple(r)[3:] for r in service_analytics.escalations(rows).collect())
+    assert got == [(october(3), "LOW", "HIGH"), (october(5), "HIGH", "CRITICAL")]
+
+
+def test_volume_is_compared_with_the_seven_days_before(spark):
+    rows = service(spark, *[(i, 1, 7, None, None) for i in range(14)], *[(i, 3, 7, None, None) for i in range(5)])
+    got = sorted(tuple(r) for r in service_analytics.volume_anomalies(rows, october(1), october(3)).collect())
+    assert got == [(1, october(2), 0, 2.0, "low"), (1, october(3), 5, 2.0, "high")]
+
+
+def test_change_log_compares_the_last_loads_of_reported_days(spark):
+    rows = service(spark, (1, 1, 7, "ACTIVE", None), (2, 1, 7, "PENDING", None), (3, 4, 7, "ACTIVE", None), (4, 5, 7, "ACTIVE", "LOW"))
+    got = sorted(tuple(r)[3:] for r in service_analytics.change_log(rows).collect())
+    assert got == [(october(4), "SERVICE_STATE", "PENDING", "ACTIVE"), (october(5), "ZAVAZNOST", None, "LOW")]
+
+
+def test_quality_rules_count_every_failing_row(spark):
+    rows = service(spark, (1, 1, None, "ACTIVE", None), (1, 1, None, "ACTIVE", None), (2, 12, 7, "gone", None), (3, None, 7, None, None))
+    waves = spark.createDataFrame([(1,), (1,), (None,)], "ID long")
+    expected = {"null_payer": 2, "null_cu": 4, "null_date": 1, "future_date": 1, "bad_state": 2, "repeated_row": 1}
+    got = {r["rule"]: r["rows"] for r in quality.quality_counts(rows, waves).collect()}
+    assert got == {rule: expected.get(rule, 0) for rule in quality.QUALITY_RULES}
+    assert {r["rows"] for r in quality.quality_counts(rows.limit(0), waves).collect()} == {0}
+    assert {r["rule"]: r["rows"] for r in quality.quality_counts(rows, waves.limit(0)).collect()}["unknown_wave"] == 4
