@@ -95,7 +95,7 @@ def split_alphanumeric(points: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray
     return first, end
 
 
-def _hash_words(points: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+def hash_words(points: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the code points of each word."""
     with np.errstate(over="ignore"):
         power, inverse = _powers(1 << max(16, int(len(points)).bit_length()))
@@ -114,7 +114,7 @@ def word_keys(texts: list[str], split: Callable = split_alphanumeric) -> tuple[n
     points = _points(_SEPARATOR.join(texts) + _SEPARATOR)
     kind = character_classes()[points]
     first, end = split(points, kind)
-    return _hash_words(points, first, end), np.r_[0, np.searchsorted(first, np.flatnonzero(kind == EDGE))]
+    return hash_words(points, first, end), np.r_[0, np.searchsorted(first, np.flatnonzero(kind == EDGE))]
 
 
 class WordEncoder:
@@ -143,7 +143,7 @@ class WordEncoder:
         edges = np.flatnonzero(kind == EDGE)
         if not len(first):
             return np.empty(0, np.int32), np.zeros(len(texts) + 1, np.int64)
-        key = _hash_words(points, first, end)
+        key = hash_words(points, first, end)
         unique, sample, back = np.unique(key, return_index=True, return_inverse=True)
         at = self._look_up(unique, lambda i: joined[first[sample[i]]:end[sample[i]]])[back]
         lengths = at[:, 1]
