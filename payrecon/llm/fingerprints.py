@@ -1,38 +1,31 @@
-"""Document fingerprints: every shingle hash below a fixed fraction of the hash range.
+"""Document fingerprints: every shingle hash below one fixed fraction of the hash range.
 
 Because the fraction is the same for all texts, the sketches of two texts of very different
-length still sample the same shingles, can be merged by union, and estimate how much of one
-text is contained in the other. A text too short for the fixed fraction keeps its smallest
-hashes instead, and its sketch says up to which hash it is complete; two sketches are compared
-below the smaller of their limits.
+length sample the same shingles. They can be merged by union, and they estimate how alike two
+texts are and how much of one is contained in the other.
 """
 
 from __future__ import annotations
 
 import base64
-import hashlib
-from collections.abc import Iterator
+import zlib
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payrecon.config import checkpoint_root
 from payrecon.llm.workers import ship_package
-from payrecon.sources.tables import read_table
 
 SHINGLE = 8  # code points
-FRACTION = 1 / 64
-AT_LEAST = 32  # hashes that a short text keeps
+FRACTION = 1 / 8  # of all shingles: about 60 for a text of 500 characters
 _RANGE = 1 << 32
 
 
-def sketch(text: str, fraction: float = FRACTION, at_least: int = AT_LEAST) -> np.ndarray:
-    """The sketch of a text: the limit below which it is complete, then its hashes in ascending order."""
+def sketch(text: str) -> np.ndarray:
+    """The kept hashes of a text's distinct shingles, in ascending order. A shorter text is one shingle."""
     points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
     if not len(points):
-        return np.array([_RANGE - 1], np.uint32)
+        return np.empty(0, np.uint32)
     width = min(SHINGLE, len(points))
     total = np.zeros(len(points) - width + 1, np.uint64)
     with np.errstate(over="ignore"):
@@ -40,124 +33,48 @@ def sketch(text: str, fraction: float = FRACTION, at_least: int = AT_LEAST) -> n
             total = total * np.uint64(0xD6E8FEB86659FD93) + points[i:i + len(total)] + np.uint64(1)
         total = (total ^ (total >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
     hashes = (total >> np.uint64(32)).astype(np.uint32)
-    kept = np.unique(hashes[hashes < int(_RANGE * fraction)])
-    if len(kept) >= at_least:
-        return np.r_[np.uint32(_RANGE * fraction), kept]
-    hashes = np.unique(hashes)
-    return np.r_[hashes[at_least] if len(hashes) > at_least else np.uint32(_RANGE - 1), hashes[:at_least]]
+    return np.unique(hashes[hashes < int(_RANGE * FRACTION)])
 
 
-def encode_sketch(values: np.ndarray) -> str:
-    return base64.b64encode(values.astype("<u4").tobytes()).decode()
+def merge(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The sketch of two texts taken together."""
+    return np.union1d(a, b)
 
 
-def decode_sketch(fingerprint: str) -> np.ndarray:
-    return np.frombuffer(base64.b64decode(fingerprint), "<u4")
+def likeness(a: np.ndarray, b: np.ndarray) -> float:
+    """Estimated share of the shingles of both texts that they have in common; 0 if nothing of either was kept."""
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return common / max(1, len(a) + len(b) - common)
 
 
-def merge(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The sketch of two texts taken together."""
-    limit = min(a[0], b[0])
-    both = np.union1d(a[1:], b[1:])
-    return np.r_[limit, both[both < limit]]
+def containment(a: np.ndarray, b: np.ndarray) -> float:
+    """Estimated share of the shingles of ``a`` that ``b`` has too; 0 if nothing of ``a`` was kept."""
+    return len(np.intersect1d(a, b, assume_unique=True)) / max(1, len(a))
 
 
-def overlap(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
-    """Hashes below the common limit: in both, in ``a``, in ``b``."""
-    limit = min(a[0], b[0])
-    inclusive = limit == _RANGE - 1
-    a, b = (x[1:][(x[1:] < limit) | inclusive] for x in (a, b))
-    return len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b)
+def encode_fingerprint(text: str) -> str:
+    """A checksum of the whole text, which tells apart texts too short to leave a hash, and its sketch."""
+    return base64.b64encode(zlib.crc32(text.encode()).to_bytes(4, "little") + sketch(text).astype("<u4").tobytes()).decode()
 
 
-def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """Estimated share of the shingles of both texts that they have in common; 1 for two empty texts."""
-    common, in_a, in_b = overlap(a, b)
-    return common / (in_a + in_b - common) if in_a + in_b else 1.0
+def decode_sketch(fingerprint: str) -> np.ndarray:
+    return np.frombuffer(base64.b64decode(fingerprint), "<u4")[1:]
 
 
-def containment(a: np.ndarray, b: np.ndarray) -> float:
-    """Estimated share of the shingles of ``a`` that ``b`` has too; 1 if ``a`` is empty."""
-    common, in_a, _ = overlap(a, b)
-    return common / in_a if in_a else 1.0
+def fingerprint(text: Column | str) -> Column:
+    """The fingerprint of a text column, made from the whole text. A null text counts as empty."""
+    return F.udf(lambda t: encode_fingerprint(t or ""), "string", useArrow=True)(text)
+
+
+def compared(one: Column | str, other: Column | str, measure=likeness) -> Column:
+    """``measure`` of two fingerprint columns; 1 for equal fingerprints, null if one is null."""
+    def compare(a, b):
+        return None if a is None or b is None else 1.0 if a == b else measure(decode_sketch(a), decode_sketch(b))
+
+    return F.udf(compare, "double", useArrow=True)(one, other)
 
 
 def fingerprint_documents(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with a ``fingerprint`` column, made from the whole text. A null text counts as empty."""
+    """``docs`` with a ``fingerprint`` column; a column of that name is replaced. Rows, repeats and order stay."""
     ship_package(docs.sparkSession)
-    make = F.udf(lambda t: encode_sketch(sketch(t or "")), "string", useArrow=True)
-    return docs.withColumn("fingerprint", make(F.col(text_col)))
-
-
-RESULT = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-          "near_edited double, near_next double")
-
-
-def _compare(key, text: str, following: str, own: np.ndarray, next_sketch: np.ndarray) -> tuple:
-    moved = len(text) // 4
-    edited = text[:len(text) - moved] + following[:moved]
-    other = sketch(edited)
-    return (key, len(text), hashlib.sha256(edited.encode()).hexdigest(), encode_sketch(own), encode_sketch(other),
-            likeness(own, other), likeness(own, next_sketch))
-
-
-def compare_with_next(docs: DataFrame) -> DataFrame:
-    """Fingerprint every text, and an edited text whose last quarter comes from the next document.
-
-    The next document is the one after it in ascending ``doc_id`` (rows without an id come
-    first, rows with the same id in order of their texts); after the last comes the first.
-    Texts are sorted by range and compared within each range. The first and last texts of each
-    range, two rows a partition, are kept aside and joined up at the end.
-    """
-    spark = docs.sparkSession
-    ship_package(spark)
-    checkpoint_root(spark)
-    names = [f.split()[0] for f in RESULT.split(", ")]
-
-    def batch_of(rows: list[tuple], edges: list[tuple]) -> pa.RecordBatch:
-        full = [(*r, None, None, None) for r in rows] + [(key, *[None] * 6, side, part, text) for key, side, part, text in edges]
-        kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64(), pa.string(), pa.int64(), pa.string()]
-        return pa.record_batch([pa.array(c, k) for c, k in zip(zip(*full, strict=True), kinds, strict=True)], [*names, "side", "part", "text"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
-        part, last = TaskContext.get().partitionId(), None
-        for batch in batches:
-            rows, edges, size = [], [], 0
-            for key, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                text = text or ""
-                own = sketch(text)
-                if last is None:
-                    edges.append((key, "first", part, text))
-                else:
-                    rows.append(_compare(*last[:2], text, last[2], own))
-                last = key, text, own
-            if rows or edges:
-                yield batch_of(rows, edges)
-        if last:
-            yield batch_of([], [(last[0], "last", part, last[1])])
-
-    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [_compare(r["doc_id"], r["text"], r["next_text"], sketch(r["text"]), sketch(r["next_text"])) for r in batch.to_pylist()]
-            if rows:
-                yield batch_of(rows, []).select(names)
-
-    ordered = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id")
-               .sortWithinPartitions("doc_id", F.coalesce("text", F.lit(""))))
-    out = ordered.mapInArrow(run, f"{RESULT}, side string, part long, text string").checkpoint()
-    firsts = out.where("side = 'first'").select("part", F.col("text").alias("next_text"))
-    lasts = out.where("side = 'last'").select("doc_id", "part", "text")
-    # A window over two narrow rows a partition: which range follows which.
-    order = out.where("side = 'first'").select("part")
-    from pyspark.sql import Window
-    after = order.select("part", F.coalesce(F.lead("part").over(Window.orderBy("part")), F.min("part").over(Window.partitionBy(F.lit(1)))).alias("next_part"))
-    joints = (lasts.join(after, "part").join(firsts.withColumnRenamed("part", "next_part"), "next_part")
-              .select("doc_id", "text", "next_text").mapInArrow(join_up, RESULT))
-    return out.where("side is null").select(names).unionByName(joints)
-
-
-def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of all documents and of their edited texts, and how alike they are."""
-    return compare_with_next(read_table(spark, folder, "documents"))
+    return docs.withColumn("fingerprint", fingerprint(docs[text_col]))

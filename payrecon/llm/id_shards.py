@@ -1,17 +1,20 @@
 """Write token ids to binary shard files with a keyed index, and read them back.
 
-A shard file holds the documents of one range of keys, in ascending order:
+A shard holds the documents of one range of keys, in ascending order, in two files. ``.ids``
+has the raw ids of all documents, one after the other. ``.index`` is little-endian:
 
-    header     8 little-endian uint64: format, documents, rows without a key, tokens,
-               bytes per id, distinct keys, buckets, seed
-    ids        the raw ids of all documents, one after the other
-    bounds     documents + 1 uint64: where each document's ids begin
-    keys       one int64 per document with a key
-    index      int64 displacement per bucket; then per slot a uint32 fingerprint and
-               the uint64 number of the key's first document
+    header         8 uint64: format, documents, rows without a key, tokens, bytes per id,
+                   distinct keys, buckets, seed
+    displacements  an int64 for each bucket of keys
+    slots          for each distinct key 3 uint64: its fingerprint, and the first id and the
+                   number of ids of its first document
+    bounds         documents + 1 uint64: where each document's ids begin
+    keys           an int64 for each document with a key
 
 The index is a minimal perfect hash: each distinct key has a slot of its own and no slot is
-empty, so a document is found with two small reads, whatever the size of the shard.
+empty. A key is found with two small reads, one more fetches its ids, whatever the size of the
+shard. Fingerprints have 64 bits and differ for different keys, so an absent key is never
+taken for another.
 """
 
 from __future__ import annotations
@@ -33,8 +36,9 @@ from payrecon.llm.words import batches_of_texts, library_encoder, split_with_spa
 from payrecon.llm.workers import ship_package
 from payrecon.sources.tables import read_table
 
-FORMAT = 1
-SHARDS = "path string, shard long, n_docs long, n_tokens long"
+FORMAT = 2
+SHARDS = "path string, shard long, n_docs long, n_tokens long, first_key long, last_key long"
+READ_IDS = 1 << 20  # ids that are read at once
 
 
 def mixed(keys: np.ndarray, seed: int) -> np.ndarray:
@@ -112,21 +116,20 @@ class ShardWriter:
         self.missing += keys.null_count
         self.keys.append(keys.drop_null().to_numpy(zero_copy_only=False).astype("<i8"))
 
-    def close(self) -> tuple[int, int]:
-        """Write the index; returns the numbers of documents and tokens."""
+    def close(self) -> tuple[int, int, int | None, int | None]:
+        """Write the index; returns the numbers of documents and tokens, and the lowest and highest key."""
         self.body.close()
         keys = np.concatenate([np.empty(0, "<i8"), *self.keys])
         bounds = np.r_[0, np.cumsum(np.concatenate([np.empty(0, np.int64), *self.lengths]))].astype("<u8")
         distinct, first = np.unique(keys, return_index=True)
         displacement, slots, seed = build_index(distinct)
-        marks, places = np.empty(len(distinct), "<u4"), np.empty(len(distinct), "<u8")
-        marks[slots] = mixed(distinct, 0) >> np.uint64(32)
-        places[slots] = first + self.missing
+        entries = np.empty((len(distinct), 3), "<u8")
+        entries[slots] = np.c_[mixed(distinct, 0), bounds[first + self.missing], np.diff(bounds)[first + self.missing]]
         header = np.array([FORMAT, len(bounds) - 1, self.missing, bounds[-1], self.id_type.itemsize, len(distinct), len(displacement), seed], "<u8")
         with self.store.open_output_stream(self.path + ".index") as out:
-            for part in (header, bounds, keys, displacement.astype("<i8"), marks, places):
+            for part in (header, displacement.astype("<i8"), entries, bounds, keys):
                 out.write(part.tobytes())
-        return len(bounds) - 1, int(bounds[-1])
+        return len(bounds) - 1, int(bounds[-1]), *((int(keys[0]), int(keys[-1])) if len(keys) else (None, None))
 
 
 class ShardReader:
@@ -140,65 +143,68 @@ class ShardReader:
             raise ValueError(f"{path} has format {header[0]}")
         _, self.n_docs, self.missing, self.n_tokens, width, self.size, self.buckets, self.seed = header
         self.id_type = np.dtype(f"<u{width}")
-        self.bounds_at = 64
-        self.keys_at = self.bounds_at + 8 * (self.n_docs + 1)
-        self.buckets_at = self.keys_at + 8 * (self.n_docs - self.missing)
-        self.marks_at = self.buckets_at + 8 * self.buckets
-        self.places_at = self.marks_at + 4 * self.size
+        self.slots_at = 64 + 8 * self.buckets
+        self.bounds_at = self.slots_at + 24 * self.size
 
     def _read(self, at: int, kind: str, count: int = 1) -> np.ndarray:
-        return np.frombuffer(self.index.read_at(count * np.dtype(kind).itemsize, at), kind)
+        return np.frombuffer(self.index.read_at(8 * count, at), kind)
 
-    def find(self, key: int) -> int | None:
-        """The number of the first document with this key, or None."""
-        if not self.size:
-            return None
-        own = np.array([key], np.int64)
-        hashes = mixed(own, self.seed)
-        shift = self._read(self.buckets_at + 8 * int(hashes[0] % np.uint64(self.buckets)), "<i8")
-        slot = int(_slot(hashes, shift, self.size)[0])
-        if self._read(self.marks_at + 4 * slot, "<u4")[0] != mixed(own, 0)[0] >> np.uint64(32):
-            return None
-        place = int(self._read(self.places_at + 8 * slot, "<u8")[0])
-        return place if self.key(place) == key else None
-
-    def key(self, place: int) -> int | None:
-        return int(self._read(self.keys_at + 8 * (place - self.missing), "<i8")[0]) if place >= self.missing else None
-
-    def ids(self, place: int) -> np.ndarray:
-        """The ids of the document with this number."""
-        begin, end = self._read(self.bounds_at + 8 * place, "<u8", 2).astype(int).tolist()
+    def _ids(self, begin: int, count: int) -> np.ndarray:
         width = self.id_type.itemsize
-        return np.frombuffer(self.body.read_at((end - begin) * width, begin * width), self.id_type)
+        return np.frombuffer(self.body.read_at(count * width, begin * width), self.id_type)
 
     def get(self, key: int) -> np.ndarray | None:
         """The ids stored under ``key``, or None. Of repeated keys the first document counts."""
-        place = self.find(key)
-        return None if place is None else self.ids(place)
-
-    def documents(self) -> Iterator[tuple[int | None, int, np.ndarray]]:
-        """Key, first token's number and ids of all documents in order, each found through the index."""
-        keys = self._read(self.keys_at, "<i8", self.n_docs - self.missing).tolist()
-        bounds = self._read(self.bounds_at, "<u8", self.n_docs + 1).astype(int).tolist()
-        last, place = None, self.missing
-        for i in range(self.missing):
-            yield None, bounds[i], self.ids(i)
-        for key in keys:
-            place = self.find(key) if key != last else place + 1
-            last = key
-            yield key, bounds[place], self.ids(place)
-
-
-def write_id_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0, id_type: str = "uint16",
-                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        if not self.size:
+            return None
+        own = np.array([key], np.int64)
+        hashes = mixed(own, self.seed)
+        shift = self._read(64 + 8 * int(hashes[0] % np.uint64(self.buckets)), "<i8")
+        mark, begin, count = self._read(self.slots_at + 24 * int(_slot(hashes, shift, self.size)[0]), "<u8", 3)
+        return self._ids(int(begin), int(count)) if mark == mixed(own, 0)[0] else None
+
+    def documents(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """All documents in order, some at a time: their keys (fewer than documents where the first have none),
+        where the ids of each begin, with the end of the last, and all their ids.
+
+        The index is read once, and places every key's first document.
+        """
+        bounds = self._read(self.bounds_at, "<u8", self.n_docs + 1).astype(np.int64)
+        keys = self._read(self.bounds_at + 8 * (self.n_docs + 1), "<i8", self.n_docs - self.missing)
+        if len(keys):
+            hashes = mixed(keys, self.seed)
+            displacement = self._read(64, "<i8", self.buckets)[(hashes % np.uint64(self.buckets)).astype(np.int64)]
+            entries = self._read(self.slots_at, "<u8", 3 * self.size).reshape(-1, 3)[_slot(hashes, displacement, self.size)]
+            first = np.r_[True, keys[1:] != keys[:-1]]
+            if (entries[:, 0] != mixed(keys, 0)).any():
+                raise ValueError("the index does not fit the keys")
+            bounds[self.missing:-1][first] = entries[first, 1]
+        begin = 0
+        while begin < self.n_docs:
+            end = max(begin + 1, int(np.searchsorted(bounds, bounds[begin] + READ_IDS, "right")) - 1)
+            yield keys[max(0, begin - self.missing):max(0, end - self.missing)], bounds[begin:end + 1], self._ids(int(bounds[begin]), int(bounds[end] - bounds[begin]))
+            begin = end
+
+
+def id_type_of(tokenizer: str, end_id: int) -> str:
+    """The smallest type that holds every id of a tokenizer file and ``end_id``."""
+    from tokenizers import Tokenizer
+
+    highest = max([end_id, *Tokenizer.from_file(tokenizer).get_vocab(with_added_tokens=True).values()])
+    return "uint16" if highest < 1 << 16 else "uint32"
+
+
+def write_id_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode every whole text, append ``end_id`` and write shards in ascending order of ``id_col``.
 
-    Returns one row per shard, in the order of ``shard``: path, shard, n_docs, n_tokens. The
-    number of shards follows ``spark.sql.shuffle.partitions``. A null text counts as empty; rows
-    without a key come first; rows with the same key lie side by side. A task that runs
-    again writes files of its own, and only those of the successful run are returned.
+    Returns one row per shard, in the order of ``shard``: path, shard, n_docs, n_tokens, first_key,
+    last_key. The number of shards follows ``spark.sql.shuffle.partitions``. A null text counts as
+    empty; rows without a key come first; rows with the same key lie side by side. A task that
+    runs again writes files of its own, and only those of the successful run are returned.
     """
     ship_package(docs.sparkSession)
+    id_type, names = id_type_of(tokenizer, end_id), [c.split()[0] for c in SHARDS.split(", ")]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, writer = library_encoder(tokenizer, split_with_spaces), None
         shard = TaskContext.get().partitionId()
@@ -208,8 +214,8 @@ def write_id_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int =
             ids, bounds = encoder.encode(texts)
             writer.add(batch.column("_key"), np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1)
         if writer:
-            n_docs, n_tokens = writer.close()
-            yield pa.record_batch([pa.array([x]) for x in (path, shard, n_docs, n_tokens)], ["path", "shard", "n_docs", "n_tokens"])
+            row = pa.array([path]), *(pa.array([x], pa.int64()) for x in (shard, *writer.close()))
+            yield pa.record_batch(list(row), names)
 
     return (docs.select(docs[id_col].cast("long").alias("_key"), docs[text_col].alias("_text"))
             .repartitionByRange("_key").sortWithinPartitions("_key", F.length("_text"), F.xxhash64("_text"))
@@ -224,28 +230,46 @@ def read_id_shards(shards: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, before in zip(batch.column("path").to_pylist(), batch.column("before").to_pylist(), strict=True):
-                keys, starts, found, size = [], [], [], 0
-                for key, start, ids in ShardReader(path).documents():
-                    keys.append(key)
-                    starts.append(before + start)
-                    found.append(ids)
-                    size += len(ids)
-                    if size >= 1 << 20:
-                        yield _documents(keys, starts, found)
-                        keys, starts, found, size = [], [], [], 0
-                if keys:
-                    yield _documents(keys, starts, found)
+                for keys, bounds, ids in ShardReader(path).documents():
+                    known = pa.array(keys, pa.int64())
+                    yield pa.record_batch([
+                        pa.concat_arrays([pa.nulls(len(bounds) - 1 - len(keys), pa.int64()), known]), pa.array(before + bounds[:-1], pa.int64()),
+                        pa.ListArray.from_arrays(pa.array(bounds - bounds[0], pa.int32()), pa.array(ids.astype(np.int32)))], ["doc_id", "start", "ids"])
 
     # One shard per task: as many partitions as shards, dealt evenly.
     return (placed.select("path", "before", "shard").repartitionByRange(max(1, shards.count()), "shard")
             .mapInArrow(run, "doc_id long, start long, ids array<int>"))
 
 
-def _documents(keys: list, starts: list[int], found: list[np.ndarray]) -> pa.RecordBatch:
-    bounds = np.r_[0, np.cumsum([len(x) for x in found])]
-    values = pa.array(np.concatenate(found).astype(np.int32))
-    return pa.record_batch([pa.array(keys, pa.int64()), pa.array(starts, pa.int64()),
-                            pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)], ["doc_id", "start", "ids"])
+def look_up(shards: DataFrame, keys: DataFrame, key_col: str = "doc_id") -> DataFrame:
+    """``doc_id`` and ``ids`` for each of ``keys`` that is stored; each key once, absent and null ones left out.
+
+    The key ranges of the shards (one row a shard) tell which shard to ask.
+    """
+    ranges = shards.where("first_key is not null").select("first_key", "last_key", "path").orderBy("first_key").toArrow()
+    first, last = ranges["first_key"].to_numpy(), ranges["last_key"].to_numpy()
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key = batch.column(0).to_numpy()
+            at = np.searchsorted(first, key, "right") - 1
+            inside = (at >= 0) & (key <= last[at]) if len(last) else np.zeros(len(key), bool)
+            yield pa.record_batch([pa.array(key[inside]), ranges["path"].combine_chunks().take(pa.array(at[inside]))], ["key", "path"])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        path, reader = None, None
+        for batch in batches:
+            found = []
+            for key, own in zip(batch.column("key").to_pylist(), batch.column("path").to_pylist(), strict=True):
+                if own != path:
+                    path, reader = own, ShardReader(own)
+                if (ids := reader.get(key)) is not None:
+                    found.append((key, ids.tolist()))
+            yield pa.record_batch([pa.array([k for k, _ in found], pa.int64()), pa.array([i for _, i in found], pa.list_(pa.int32()))], ["doc_id", "ids"])
+
+    asked = keys.select(keys[key_col].cast("long").alias("key")).dropna().distinct()
+    return (asked.mapInArrow(place, "key long, path string").repartitionByRange("path", "key").sortWithinPartitions("path", "key")
+            .mapInArrow(read, "doc_id long, ids array<int>"))
 
 
 def stored_document_ids(spark: SparkSession, folder: str) -> DataFrame:

@@ -110,7 +110,9 @@ class LanguageModel:
         return cls(families, languages, (w[:-1] * scale[:, None]).astype(np.float32), scale, w[-1] * 0.3)
 
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
-        """Language and score (0 to 1) of each whole text."""
+        """Language and score (0 to 1) of each whole text. A model without languages knows none."""
+        if not self.families:
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         feature, text, letters = letter_features(texts)
         counts = np.bincount(text * N_FEATURES + feature, minlength=len(texts) * N_FEATURES).reshape(len(texts), -1)
         margins = counts @ self.weights / np.maximum(counts.sum(axis=1), 1)[:, None] + self.bias
@@ -144,13 +146,14 @@ def fit_language_model(docs: DataFrame, texts_per_language: int = 400, id_col: s
     """Learn from about ``texts_per_language`` labelled texts of each language.
 
     The sample is spread over the whole table by a hash of the id, and is all that reaches
-    the driver. Rows without text or label, and held-out ones, take no part.
+    the driver. Rows without text or label, and held-out ones, take no part. If no row is
+    left, the model knows no language and every text is ``und``.
     """
     labelled = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"), docs[lang_col].alias("lang")) \
         .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & ~held_out("id"))
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}  # one row per language
     if not sizes:
-        raise ValueError("no labelled text to learn a language from")
+        return LanguageModel([], {}, np.empty((N_FEATURES, 0)), np.ones(N_FEATURES), np.empty(0))
     share = F.create_map(*[F.lit(v) for k, n in sizes.items() for v in (k, min(1.0, texts_per_language / n))])
     drawn = labelled.where(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
     sample = drawn.select("id", "text", "lang").limit(2 * texts_per_language * len(sizes)).collect()

@@ -6,7 +6,9 @@ neighbouring blocks support each other. Viterbi decoding picks the likeliest run
 
 The labelled pages come from the pages themselves: where a page marks up its article, the
 blocks inside are main text. Copies of these pages with the telling elements renamed, and
-with furniture of known kinds put in, teach the model to do without such markup.
+with furniture of known kinds put in, teach the model to do without such markup. Lists,
+tables, quotes and code put into their articles teach it that these belong to the text there,
+and adverts between the paragraphs that those do not.
 """
 
 from __future__ import annotations
@@ -38,6 +40,8 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
 CLOSED_BY_NEXT = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
                   "option": {"option"}}
 
+STRETCH = 200  # blocks
+
 # What surrounds an article: element, and the words that its class or id is made of.
 FURNITURE = [
     ("nav", "menu"), ("div", "nav navigation"), ("ul", "menu"), ("div", "breadcrumb"), ("header", "header"), ("div", "header top masthead"),
@@ -49,6 +53,17 @@ FURNITURE = [
 ]
 ARTICLE_NAMES = [("div", "content"), ("div", "post entry"), ("div", "article body text"), ("div", "main"), ("section", ""), ("div", ""), ("main", ""), ("article", "post")]
 
+# What an article may hold besides paragraphs: the elements around each block, and how many blocks come in a row.
+ARTICLE_PARTS = [
+    (("ul", "li"), 6), (("ol", "li"), 6), (("table", "tr", "td"), 12), (("table", "tbody", "tr", "td"), 12), (("table", "thead", "tr", "th"), 4),
+    (("pre",), 1), (("blockquote",), 1), (("blockquote", "p"), 2), (("figure", "figcaption"), 1), (("dl", "dt"), 3), (("dl", "dd"), 3),
+    (("h2",), 1), (("h3",), 1), (("div",), 2), (("div", "p"), 3), (("section", "p"), 3), (("ul", "li", "p"), 3), (("details", "summary"), 1),
+]
+# A page to learn from where no page marks up its article. Its words are made up.
+PLAIN_PAGE = ("<html><body><nav><ul><li><a href='/'>Hela</a></li><li><a href='/b'>Norut</a></li></ul></nav><article><h1>Vano seri tal</h1>"
+              + "<p>Seri velan to mira, sonder ilu vana pelor. Tarin velo sumi ranat, ilo serin datu mel vorasi.</p>" * 4
+              + "</article><aside><p>Miro sel: vana tolu</p></aside><footer><p>&copy; Sel Vana</p></footer></body></html>")
+
 
 @dataclass
 class Block:
@@ -164,23 +179,24 @@ class BlockModel:
 
 
 def train(pages: list[tuple[list[Block], list[bool]]], rounds: int = 250, decay: float = 1e-5) -> BlockModel:
-    """Fit the field by gradient ascent on the likelihood of the pages' labels."""
-    names = sorted({f for blocks, _ in pages for b in blocks for f in (*path_features(b.path), *text_features(b))})
+    """Fit the field by gradient ascent on the likelihood of the pages' labels. Long pages count in stretches."""
+    pages = [(blocks[i:i + STRETCH], labels[i:i + STRETCH]) for blocks, labels in pages for i in range(0, len(blocks), STRETCH)]
+    features = [(*path_features(b.path), *text_features(b)) for blocks, _ in pages for b in blocks]
+    names = sorted(set().union(*features))
     index = {f: i for i, f in enumerate(names)}
+    sizes = np.fromiter(map(len, features), int, len(features))
+    active, begin = np.array([index[own] for of in features for own in of]), np.cumsum(sizes) - sizes
     longest = max(len(b) for b, _ in pages)
-    x = np.zeros((len(pages), longest, len(names)), np.float32)
     y, real = np.zeros((len(pages), longest), int), np.zeros((len(pages), longest), bool)
     for p, (blocks, labels) in enumerate(pages):
         real[p, :len(blocks)], y[p, :len(blocks)] = True, labels
-        for t, b in enumerate(blocks):
-            x[p, t, [index[f] for f in (*path_features(b.path), *text_features(b))]] = 1
-    flat = x.reshape(-1, len(names))
-    w, moves = np.zeros(len(names), np.float32), np.zeros((2, 2))
+    w, moves = np.zeros(len(names)), np.zeros((2, 2))
     speed_w, speed_m, n = np.zeros_like(w), np.zeros_like(moves), real.sum()
     pairs = real[:, 1:]
     seen = np.array([[((y[:, :-1] == a) & (y[:, 1:] == b) & pairs).sum() for b in (0, 1)] for a in (0, 1)])
     for _ in range(rounds):
-        score = np.stack([np.zeros(y.shape), (flat @ w).reshape(y.shape)], axis=2)
+        score = np.zeros((*y.shape, 2))
+        score[real, 1] = np.add.reduceat(w[active], begin)
         ahead, behind = score.copy(), np.zeros_like(score)
         for t in range(1, longest):
             ahead[:, t] += np.logaddexp(ahead[:, t - 1, :1] + moves[0], ahead[:, t - 1, 1:] + moves[1])
@@ -191,7 +207,7 @@ def train(pages: list[tuple[list[Block], list[bool]]], rounds: int = 250, decay:
         total = np.logaddexp(*np.moveaxis(ahead[:, 0] + behind[:, 0], 1, 0))[:, None]
         chance = np.exp(ahead[:, :, 1] + behind[:, :, 1] - total)
         both = np.exp(ahead[:, :-1, :, None] + moves + (score + behind)[:, 1:, None, :] - total[:, :, None, None])
-        slope_w = np.where(real, y - chance, 0).astype(np.float32).ravel() @ flat / n - decay * w
+        slope_w = np.bincount(active, np.repeat((y - chance)[real], sizes), len(names)) / n - decay * w
         slope_m = (seen - (both * pairs[:, :, None, None]).sum(axis=(0, 1))) / n - decay * moves
         speed_w, speed_m = speed_w + slope_w ** 2, speed_m + slope_m ** 2
         w += slope_w / np.sqrt(speed_w + 1e-10)
@@ -208,7 +224,7 @@ def labelled_variants(pages: list[str], seed: int = 0) -> list[tuple[list[Block]
         return tag, draw.choice([names, draw.choice(names.split() or [""])])
 
     for page in pages:
-        blocks = page_blocks(page)[:400]
+        blocks = page_blocks(page)
         inside = [any(t in {"article", "main"} for t, _ in b.path) and not any(t in {"nav", "aside", "footer", "form"} for t, _ in b.path) for b in blocks]
         if not any(inside):
             continue
@@ -225,22 +241,33 @@ def labelled_variants(pages: list[str], seed: int = 0) -> list[tuple[list[Block]
                 within = 0 < at < len(new) and new[at - 1][1] and new[at][1]
                 path = ((around,) if within else ()) + (kind, *leaf * draw.randint(0, 1))
                 new[at:at] = [(Block(draw.choice(texts)[:draw.choice([20, 80, 400, 2000])], path), False) for _ in range(draw.randint(1, 4))]
+            for _ in range(draw.randint(0, 3)):  # parts of the article between two of its blocks
+                own = [i for i, (_, own) in enumerate(new) if own]
+                part, most = draw.choice(ARTICLE_PARTS)
+                path = (new[own[0]][0].path[0], *((tag, "") for tag in part))
+                at = draw.choice(own) + 1
+                new[at:at] = [(Block(draw.choice(texts)[:draw.choice([3, 12, 40, 200])].strip() or "1", path, 0), True) for _ in range(draw.randint(1, most))]
             out.append(([b for b, _ in new], [own for _, own in new]))
     return out
 
 
 def fit_block_model(pages: DataFrame, max_pages: int = 100, html_col: str = "html") -> BlockModel:
-    """Learn from at most ``max_pages`` pages, drawn over the whole table by a hash of their text."""
-    drawn = pages.select(pages[html_col].alias("html")).where(F.lower("html").rlike("<(article|main)[ >]"))
-    rows = drawn.orderBy(F.xxhash64("html")).limit(max_pages).collect()
-    labelled = labelled_variants([r["html"] for r in rows])
-    if not labelled:
-        raise ValueError("no page marks up its article, so there is nothing to learn from")
-    return train(labelled)
+    """Learn from about ``max_pages`` pages that mark up their article, drawn over the whole table by a hash of their text.
+
+    A share of the pages is drawn before any is fetched, so the driver gets no more on a larger
+    table. Without such pages the model learns from one made-up page and its variants.
+    """
+    marked = pages.select(pages[html_col].alias("html")).where(F.lower("html").rlike("<(article|main)[ >]"))
+    share = min(1_000_000, -(-max_pages * 1_000_000 // max(1, marked.count())))
+    rows = marked.where(F.pmod(F.xxhash64("html"), F.lit(1_000_000)) < share).limit(2 * max_pages).collect()
+    return train(labelled_variants(sorted(r["html"] for r in rows)) or labelled_variants([PLAIN_PAGE] * 10))
 
 
 def extract_main_text(pages: DataFrame, model: BlockModel, html_col: str = "html") -> DataFrame:
-    """``pages`` without the html, with ``text``: the main text's blocks, one a line. Empty for a null or empty page."""
+    """``pages`` without the html, with ``text``: the main text's blocks, one a line. Empty for a null or empty page.
+
+    A column that is already named ``text`` is replaced. Rows and repeats stay as they are.
+    """
     spark = pages.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(model)

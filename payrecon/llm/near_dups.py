@@ -7,7 +7,8 @@ that the shingle's count reaches. Two components agree with the probability of t
 Jaccard similarity. Bands of components propose pairs, and every pair is checked on the
 shingles themselves.
 
-A band shared by many texts is not expanded into pairs. First each text meets the band's
+A band shared by many texts is not expanded into pairs, and no task gets all of it: its texts are
+dealt into parts. First each text meets the first of its part, and those meet the band's
 first text, which gathers most groups. Bands that still hold several groups are then cut into
 blocks of bounded size, and every two blocks of a band are compared in a task of their own.
 """
@@ -30,6 +31,7 @@ from payrecon.sources.tables import read_table
 
 BANDS, BAND_SIZE = 25, 5  # at a similarity of 0.8 a pair shares a band in 99.99 % of cases
 WORDS = 5
+PARTS = 16  # of a band
 BLOCK_TEXTS, BLOCK_SHINGLES = 512, 1 << 20  # on average, of the bands compared in blocks
 
 
@@ -102,7 +104,7 @@ def bag_minhash(hashes: np.ndarray, doc: np.ndarray, counts: np.ndarray, n_docs:
 
 
 def sign_documents(docs: DataFrame) -> DataFrame:
-    """``id``, ``copy_key`` (digest of the words) and ``bands`` (array<long>) of every text with a word."""
+    """``id``, ``text_key``, ``copy_key`` (digest of the words) and ``bands`` (array<long>) of every text with a word."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in batches_of_texts(batches, "text"):
             keys, bounds = word_keys([lower_nfc(t) for t in texts])
@@ -111,12 +113,12 @@ def sign_documents(docs: DataFrame) -> DataFrame:
             for i in range(BAND_SIZE):
                 band = spread(band ^ np.ascontiguousarray(signature[:, i::BAND_SIZE]).view(np.uint64), i + 1)
             copies = [hashlib.md5(keys[a:b].tobytes()).digest() if b > a else None for a, b in zip(bounds, bounds[1:], strict=False)]
-            out = pa.record_batch([batch.column("id"), pa.array(copies, pa.binary()),
+            out = pa.record_batch([batch.column("id"), batch.column("text_key"), pa.array(copies, pa.binary()),
                                    pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * BANDS, pa.int32()), pa.array(band.view(np.int64).ravel()))],
-                                  ["id", "copy_key", "bands"])
+                                  ["id", "text_key", "copy_key", "bands"])
             yield out.filter(out.column("copy_key").is_valid())
 
-    return docs.mapInArrow(run, "id long, copy_key binary, bands array<long>")
+    return docs.mapInArrow(run, "id long, text_key long, copy_key binary, bands array<long>")
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
@@ -166,18 +168,23 @@ def join_similar(texts: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
 
+def in_bands(rows: DataFrame, bands: DataFrame) -> DataFrame:
+    """``rows`` (band, part, ...) of the given ``bands`` (band, ...; each once), joined part by part."""
+    return rows.join(bands.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long")))), ["band", "part"])
+
+
 def links_between_groups(met: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """Links (a, b) between groups of ``met`` (id, band, group) that hold similar texts of one band."""
+    """Links (a, b) between groups of ``met`` (id, band, part, group) that hold similar texts of one band."""
     # Of bands with the same texts, one is enough.
     mixed = (met.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n"),
                                      F.bit_xor(F.xxhash64("id")).alias("texts"))
              .where("low != high").groupBy("texts", "n").agg(F.min("band").alias("band")))
-    apart = met.join(mixed, "band", "left_semi").checkpoint()
+    apart = in_bands(met, mixed).checkpoint()
     sets = shingle_sets(texts.join(apart.select("id").distinct(), "id", "left_semi")).distinct().checkpoint()
     sized = apart.distinct().join(sets.groupBy("id").agg(F.sum(F.size("elements")).alias("size")), "id")
     cuts = sized.groupBy("band").agg(F.ceil(F.greatest(F.sum("size") / BLOCK_SHINGLES, F.count("*") / BLOCK_TEXTS)).alias("blocks"))
     block = F.pmod(F.xxhash64("id"), "blocks")
-    dealt = (sized.join(cuts, "band").select("id", "group", "band", "blocks", block.alias("own"),
+    dealt = (in_bands(sized, cuts).select("id", "group", "band", "blocks", block.alias("own"),
                                               F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
              .where("own != other or blocks = 1")
              .select("id", "group", "band", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two")))
@@ -186,41 +193,44 @@ def links_between_groups(met: DataFrame, texts: DataFrame, threshold: float) ->
 
 
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col``, ``class_id`` (smallest id of its group) and ``is_first`` for every document.
+    """``docs`` with ``class_id`` (smallest id of its group) and ``is_first`` (whether it is that document).
 
-    Rows with the same id count as one document if their words agree. A null text, or one
-    without letters and digits, is a group of its own, as is a row without an id (its
-    class is null). The signatures are written to the checkpoint folder once; later steps
-    read only narrow columns and the texts of candidate pairs.
+    A null text, or one without letters and digits, is a group of its own, as is a row without
+    an id (its class is null). Rows that share an id are judged each by its own text.
+    Columns already named so are replaced. The signatures are written to the checkpoint folder
+    once; later steps read only narrow columns and the texts of candidate pairs.
     """
     spark = docs.sparkSession
     ship_package(spark)
     checkpoint_root(spark)
-    texts = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].alias("text"))
+    texts = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].alias("text"), F.xxhash64(docs[text_col]).alias("text_key"))
     signed = sign_documents(texts.where("id is not null and text is not null")).checkpoint()
     firsts = signed.groupBy("copy_key").agg(F.min("id").alias("first"))
     # One signature for each set of copies: that of its first document.
     members = (signed.join(firsts.select(F.col("first").alias("id"), F.col("copy_key").alias("own_key")), "id")
                .where("copy_key = own_key").dropDuplicates(["id", "copy_key"])
-               .select("id", F.posexplode("bands")).select("id", F.xxhash64("pos", "col").alias("band")))
-    shared = members.groupBy("band").agg(F.count("*").alias("n"), F.min("id").alias("hub")).where("n > 1").drop("n")
-    met = members.join(shared, "band").checkpoint()
-    pairs = met.where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
+               .select("id", F.posexplode("bands")).select("id", F.xxhash64("pos", "col").alias("band"), F.pmod(F.xxhash64("id"), F.lit(PARTS)).alias("part")))
+    parts = members.groupBy("band", "part").agg(F.count("*").alias("n"), F.min("id").alias("head"))
+    shared = parts.groupBy("band").agg(F.sum("n").alias("n"), F.min("head").alias("hub")).where("n > 1").drop("n")
+    met = members.join(parts.drop("n").join(shared, "band"), ["band", "part"]).checkpoint()
+    pairs = (met.select(F.col("head").alias("a"), F.col("id").alias("b")).unionByName(met.select(F.col("hub").alias("a"), F.col("head").alias("b")))
+             .where("a != b").distinct())
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     links = verified(pairs, shingle_sets(texts.join(wanted, "id", "left_semi")), threshold).checkpoint()
     groups = connected_components(links)
-    grouped = met.join(groups, met["id"] == groups["node"], "left").select("id", "band", F.coalesce("component", "id").alias("group"))
+    grouped = met.join(groups, met["id"] == groups["node"], "left").select("id", "band", "part", F.coalesce("component", "id").alias("group"))
     more = links_between_groups(grouped, texts, threshold)
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
     classes = (firsts.join(groups, firsts["first"] == groups["node"], "left")
                .select("copy_key", F.coalesce("component", "first").alias("class_id")))
-    known = signed.select("id", "copy_key").join(classes, "copy_key").groupBy("id").agg(F.min("class_id").alias("class_id"))
-    return (docs.select(docs[id_col].alias("_id")).join(known, F.col("_id").cast("long") == known["id"], "left")
-            .select(F.col("_id").alias(id_col), F.coalesce("class_id", F.col("_id").cast("long")).alias("class_id"))
-            .withColumn("is_first", F.coalesce(F.col(id_col) == F.col("class_id"), F.lit(True))))
+    known = (signed.select("id", "text_key", "copy_key").join(classes, "copy_key").groupBy(F.col("id").alias("_id"), F.col("text_key").alias("_key"))
+             .agg(F.min("class_id").alias("class_id")))
+    rows = docs.drop("class_id", "is_first").withColumns({"_id": F.col(id_col).cast("long"), "_key": F.xxhash64(text_col)})
+    return (rows.join(known, ["_id", "_key"], "left").withColumn("class_id", F.coalesce("class_id", "_id"))
+            .withColumn("is_first", F.coalesce(F.col("class_id") == F.col("_id"), F.lit(True))).drop("_id", "_key"))
 
 
 def document_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document."""
-    return near_duplicate_groups(read_table(spark, folder, "documents"))
+    return near_duplicate_groups(read_table(spark, folder, "documents")).select("doc_id", "class_id", "is_first")

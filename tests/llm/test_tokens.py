@@ -8,7 +8,7 @@ import regex
 
 from payrecon.llm import words
 from payrecon.llm.bpe import ByteBpe, encode_and_decode
-from payrecon.llm.id_shards import ShardReader, build_index, read_id_shards, write_id_shards
+from payrecon.llm.id_shards import ShardReader, build_index, look_up, read_id_shards, write_id_shards
 from payrecon.llm.packing import fill_sequences, pack_documents
 from payrecon.llm.piece_counts import count_pieces, ranked_vocabulary
 
@@ -85,6 +85,29 @@ def test_id_shards_give_back_every_document(documents, spark, tokenizers_dir, tm
     assert any(r.get(1) is not None for r in readers) and all(r.get(99) is None for r in readers)
 
 
+@pytest.fixture
+def shards_stay_apart(spark):
+    """Spark would merge shards as small as those of the tests."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.set(setting, before)
+
+
+def test_keys_are_looked_up_across_shards(documents, spark, tokenizers_dir, tmp_path, shards_stay_apart):
+    rows = [(7 * i, f"text {i} " * (i % 5)) for i in range(2000)] + [(None, "no id"), (21, "zz, a repeated id that comes later")]
+    shards = write_id_shards(documents(rows), f"file://{tmp_path}", f"{tokenizers_dir}/byte_bpe_50k.json")
+    assert shards.where("first_key is not null").count() > 3
+    stored = {}
+    for r in read_id_shards(shards).orderBy("start").collect():
+        stored.setdefault(r["doc_id"], list(r["ids"]))
+    asked = spark.createDataFrame([(k,) for k in [0, 21, 21, 700, 13993, 5, -1, 10 ** 12, None]], "doc_id long")
+    found = look_up(shards, asked).collect()
+    assert sorted((r["doc_id"], list(r["ids"])) for r in found) == [(k, stored[k]) for k in (0, 21, 700, 13993)]
+    assert look_up(shards, asked.limit(0)).count() == look_up(shards.limit(0), asked).count() == 0
+
+
 @pytest.mark.parametrize("size", [0, 1, 2, 3, 1000])
 def test_the_index_gives_each_key_a_slot_of_its_own(size):
     _, slots, _ = build_index(np.arange(size, dtype=np.int64) * 7919)
@@ -98,7 +121,20 @@ def test_piece_counts_are_those_of_the_unigram_library(documents, tokenizers_dir
     library = Tokenizer(models.Unigram([("<unk>", min(s for _, s in vocabulary)), *vocabulary], 0, True))
     library.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.Metaspace()])
     found = count_pieces(documents(ROWS), vocabulary).collect()
-    assert sorted(r["n_pieces"] for r in found) == sorted(len(library.encode(t or "").ids) for _, t in ROWS)
+    key = lambda x: (x[0] is None, x[0] or 0, x[1])
+    assert sorted(((r["doc_id"], r["n_pieces"]) for r in found), key=key) == sorted(((i, len(library.encode(t or "").ids)) for i, t in ROWS), key=key)
+
+
+def test_ties_are_settled_as_the_unigram_library_does(documents):
+    """A made-up vocabulary in which many ways to cut a word have the same score."""
+    from tokenizers import Tokenizer, models
+
+    vocabulary = [("▁", -1.0), ("a", -1.0), ("b", -1.0), ("aa", -2.0), ("ab", -2.0), ("ba", -1.0), ("aab", -3.0), ("▁a", -2.0), ("▁ab", -2.0), ("bab", -2.0)]
+    library = Tokenizer(models.Unigram([("<unk>", -3.0), *vocabulary], 0, False))
+    draw = random.Random(1)
+    rows = [(i, "".join(draw.choices("aabbx", k=draw.randint(1, 14)))) for i in range(500)]
+    found = {r["doc_id"]: r["n_pieces"] for r in count_pieces(documents(rows), vocabulary).collect()}
+    assert found == {i: len(library.encode("▁" + t).ids) for i, t in rows}
 
 
 def test_empty_tables_give_empty_results(documents, tokenizers_dir):
