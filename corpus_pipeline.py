@@ -19,24 +19,36 @@ from payrecon.llm.repeats import remove_repeats
 from payrecon.sources.tables import read_table
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any letter or text: they are in no language. A missing ``lang`` is filled in."""
-    judged = predict_language(docs, fit_language_model(docs)).where(F.col("lang_pred") != UNDETERMINED)
+def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str, languages: tuple[str, ...] = (), least_score: float = 0.0) -> DataFrame:
+    """Drop documents without any letter or text: they are in no language. A missing ``lang`` is filled in.
+
+    With ``languages``, documents in others go too, as do those whose score is below ``least_score``.
+    Where no document has a ``lang`` to learn from, all with a letter stay.
+    """
+    model = fit_language_model(docs)
+    if not model.families:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = predict_language(docs, model).where((F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= least_score))
+    if languages:
+        judged = judged.where(F.col("lang_pred").isin(*languages))
     return judged.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group; of repeated rows, one."""
-    groups = near_duplicate_groups(docs)
-    firsts = groups.where("is_first and doc_id is not null").select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null")).select(docs.columns)
+    """Keep the document with the smallest id of each near-duplicate group; of rows with the same id and text, one."""
+    return near_duplicate_groups(docs).where("is_first").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has too. Documents with nothing left go."""
+    """Cut passages that an earlier document has too. Documents with nothing left go.
+
+    A cut may fall within a character. The bytes that are left of it go too; everything else stays.
+    """
+    def whole_characters(kept: bytes) -> str:
+        return kept.decode("utf-8", "ignore")
+
     cut = remove_repeats(docs)
-    # A cut may fall within a character; what is left of it is not text.
-    text = F.when(F.col("n_removed") > 0, F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")).otherwise(F.col("text"))
+    text = F.when(F.col("n_removed") > 0, F.udf(whole_characters, "string", useArrow=True)("kept")).otherwise(F.col("text"))
     left = cut.where("n_removed < n_bytes or n_bytes = 0").withColumn("text", text)
     return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
