@@ -51,6 +51,9 @@ FURNITURE = [
     ("div", "form login signup"), ("div", "comment"), ("section", "comments comment list"), ("ol", "comments replies reply"), ("div", "disqus discussion"),
     ("div", "share social"), ("div", "tags meta pagination"),
 ]
+# Furniture that also stands between the paragraphs of an article.
+INTRUSIONS = [("div", "ad"), ("div", "ads"), ("div", "advert"), ("div", "advertisement"), ("aside", "promo"), ("div", "sponsored"), ("div", "banner"), ("div", "newsletter"),
+              ("div", "related"), ("div", "share"), ("aside", ""), ("form", "")]
 ARTICLE_NAMES = [("div", "content"), ("div", "post entry"), ("div", "article body text"), ("div", "main"), ("section", ""), ("div", ""), ("main", ""), ("article", "post")]
 
 # What an article may hold besides paragraphs: the elements around each block, and how many blocks come in a row.
@@ -241,12 +244,13 @@ def labelled_variants(pages: list[str], seed: int = 0) -> list[tuple[list[Block]
                 within = 0 < at < len(new) and new[at - 1][1] and new[at][1]
                 path = ((around,) if within else ()) + (kind, *leaf * draw.randint(0, 1))
                 new[at:at] = [(Block(draw.choice(texts)[:draw.choice([20, 80, 400, 2000])], path), False) for _ in range(draw.randint(1, 4))]
-            for _ in range(draw.randint(0, 3)):  # parts of the article between two of its blocks
+            for _ in range(draw.randint(0, 5)):  # between two blocks of the article
                 own = [i for i, (_, own) in enumerate(new) if own]
-                part, most = draw.choice(ARTICLE_PARTS)
-                path = (new[own[0]][0].path[0], *((tag, "") for tag in part))
-                at = draw.choice(own) + 1
-                new[at:at] = [(Block(draw.choice(texts)[:draw.choice([3, 12, 40, 200])].strip() or "1", path, 0), True) for _ in range(draw.randint(1, most))]
+                belongs = draw.random() < 0.6
+                part, most = draw.choice(ARTICLE_PARTS) if belongs else (("p",) * draw.randint(0, 1), 2)
+                path = (new[own[0]][0].path[0], *(() if belongs else (draw.choice(INTRUSIONS),)), *((tag, "") for tag in part))
+                at = draw.choice(own[:-1] or own) + belongs
+                new[at:at] = [(Block(draw.choice(texts)[:draw.choice([3, 12, 40, 200])].strip() or "1", path), belongs) for _ in range(draw.randint(1, most))]
             out.append(([b for b, _ in new], [own for _, own in new]))
     return out
 
