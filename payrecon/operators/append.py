@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from payrecon.functions.rowkey import row_fingerprint
 
@@ -43,6 +44,12 @@ def append_new_rows(batch: DataFrame, target: str) -> None:
     rows.write.mode("append").partitionBy(DAY).parquet(target)
 
 
-def appended_table(spark: SparkSession, target: str) -> DataFrame:
-    """The stored rows and their report day, without the fingerprint."""
-    return spark.read.parquet(target).drop(ROW_KEY)
+def appended_table(spark: SparkSession, target: str, schema: T.StructType | None = None) -> DataFrame:
+    """The stored rows and their report day, without the fingerprint.
+
+    With the rows' ``schema``, a table that nothing was ever stored in has no rows; without it, reading one fails.
+    """
+    if schema is None:
+        return spark.read.parquet(target).drop(ROW_KEY)
+    stored = T.StructType([*schema, T.StructField(DAY, T.DateType())])
+    return spark.read.schema(stored).parquet(target) if visible_names(spark, target) else spark.createDataFrame([], stored)

@@ -24,15 +24,19 @@ def star_edges(memberships: DataFrame, group_col: str, node_col: str) -> DataFra
             .select(F.col(node_col).alias("a"), F.col("_hub").alias("b")))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """``edges(a, b)`` → ``(node, component)`` with ``component`` the smallest node id in it."""
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``edges(a, b)`` → ``(node, component)`` with ``component`` the smallest node id in it.
+
+    Labels only ever fall, so the rounds end; jumping keeps them few even for long chains.
+    """
     spark = edges.sparkSession
     checkpoint_root(spark)
     both = (edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
             .where(F.col("a") != F.col("b")).distinct().checkpoint())
     labels = (both.groupBy("a").agg(F.min("b").alias("m"))
               .select(F.col("a").alias("node"), F.least("a", "m").alias("label")).checkpoint())
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         neighbour_min = (both.join(labels, both["b"] == labels["node"])
                          .groupBy(both["a"]).agg(F.min("label").alias("cand")))
         step = (labels.join(neighbour_min, labels["node"] == neighbour_min["a"], "left")
@@ -40,11 +44,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         parent = step.select(F.col("node").alias("p_node"), F.col("label").alias("p_label"))
         jumped = (step.join(parent, step["label"] == parent["p_node"], "left")
                   .select("node", F.least("label", "p_label").alias("label"))).checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
+        changed = not jumped.join(labels.withColumnRenamed("label", "old"), "node").where("label != old").isEmpty()
         labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     return labels.select("node", F.col("label").alias("component"))

@@ -42,13 +42,11 @@ def reduce_to_winners(rows: DataFrame, keys: list[str], order: list[str]) -> Dat
     return best.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in order + rest])
 
 
-def merge_into(batch: DataFrame, target: str, keys: list[str], order: list[str]) -> None:
-    """Merge ``batch`` into the table at ``target`` (created on first use)."""
-    spark = batch.sparkSession
-    newest, following = versions(spark, target)
-    if newest is not None:
-        batch = spark.read.parquet(_path(target, newest)).select(batch.columns).unionByName(batch)
-    reduce_to_winners(batch, keys, order).write.parquet(_path(target, following))
+def write_version(rows: DataFrame, target: str) -> None:
+    """Write ``rows`` as the next version of the table at ``target``."""
+    spark = rows.sparkSession
+    _, following = versions(spark, target)
+    rows.write.parquet(_path(target, following))
     own = _written.setdefault(target, [])
     own.append(following)
     while len(own) > 2:
@@ -56,6 +54,15 @@ def merge_into(batch: DataFrame, target: str, keys: list[str], order: list[str])
         old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
 
 
+def merge_into(batch: DataFrame, target: str, keys: list[str], order: list[str]) -> None:
+    """Merge ``batch`` into the table at ``target`` (created on first use)."""
+    spark = batch.sparkSession
+    newest, _ = versions(spark, target)
+    if newest is not None:
+        batch = spark.read.parquet(_path(target, newest)).select(batch.columns).unionByName(batch)
+    write_version(reduce_to_winners(batch, keys, order), target)
+
+
 def read_merged(spark: SparkSession, target: str) -> DataFrame:
     newest, _ = versions(spark, target)
     if newest is None:

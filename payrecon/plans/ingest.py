@@ -46,7 +46,7 @@ def ingest_rows(rows: DataFrame, waves: DataFrame, target: str, quarantine: str,
     checked = quarantine_reasons(rows, waves, as_of)
     append_new_rows(checked.where(F.size("reasons") == 0).drop("reasons"), target)
     append_new_rows(checked.where(F.size("reasons") > 0), quarantine)
-    return appended_table(rows.sparkSession, target).where(F.col("REPORT_DATE") < midnight(day + dt.timedelta(days=1)))
+    return appended_table(rows.sparkSession, target, rows.schema).where(F.col("REPORT_DATE") < midnight(day + dt.timedelta(days=1)))
 
 
 def service_rows_ingest(spark: SparkSession, folder: str, as_of=None, target: str | None = None,

@@ -72,9 +72,8 @@ def late_arriving_rows(spark: SparkSession, folder: str) -> DataFrame:
 def quality_counts(services: DataFrame, waves: DataFrame, horizon=None) -> DataFrame:
     """Rows failing each validation rule, one row per rule, zeros included.
 
-    Every rule but the last looks at one row, so those are counted where the rows are read; the wave
-    lookup joins rows counted per wave. Repeats are found by a digest of the whole row, so no
-    notes are shuffled.
+    The table is read once. What a row fails is a bit mask, and repeats are found by a digest of the
+    whole row, so no notes are shuffled. The wave lookup joins rows counted per wave and mask.
     """
     limit = as_timestamp(horizon, DEFAULT_HORIZON)
     cu = F.col("CU_REF_NO")
@@ -88,14 +87,13 @@ def quality_counts(services: DataFrame, waves: DataFrame, horizon=None) -> DataF
         "negative_fee": F.col("FEE") < 0,
         "untidy_cu": cu != tidy_reference(cu),
     }
-    per_wave = services.groupBy("WAVE_ID").agg(F.count(F.lit(1)).alias("_rows"),
-                                               *[F.count(F.when(cond, 1)).alias(name) for name, cond in rules.items()])
-    known = waves.where(F.col("ID").isNotNull()).select(F.col("ID").alias("WAVE_ID"), F.lit(True).alias("_known")).distinct()
-    sums = {name: F.sum(name) for name in rules} | {"unknown_wave": F.sum(F.when(F.col("_known").isNull(), F.col("_rows")))}
-    repeats = services.groupBy(row_fingerprint(services.columns).alias("_row")).agg((F.count(F.lit(1)) - 1).alias("n")).agg(F.sum("n").alias("repeated_row"))
-    # Both sides are one row.
-    totals = (per_wave.join(known, "WAVE_ID", "left").agg(*[c.alias(name) for name, c in sums.items()]).crossJoin(repeats)
-              .select(*[F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in QUALITY_RULES]))
+    mask = sum((F.when(cond, 1 << i).otherwise(0) for i, cond in enumerate(rules.values())), F.lit(0))
+    per_wave = (services.groupBy(F.unhex(row_fingerprint(services.columns)).alias("_row"), "WAVE_ID", mask.alias("mask")).agg(F.count("*").alias("n"))
+                .groupBy("WAVE_ID", "mask").agg(F.sum("n").alias("n"), F.sum(F.col("n") - 1).alias("repeats")))
+    known = waves.where(F.col("ID").isNotNull()).select(F.col("ID").alias("WAVE_ID"), F.lit(True).alias("known")).distinct()
+    sums = {name: F.when(F.col("mask").bitwiseAND(1 << i) != 0, F.col("n")) for i, name in enumerate(rules)}
+    sums |= {"unknown_wave": F.when(F.col("known").isNull(), F.col("n")), "repeated_row": F.col("repeats")}
+    totals = per_wave.join(known, "WAVE_ID", "left").agg(*[F.coalesce(F.sum(sums[n]), F.lit(0)).cast("bigint").alias(n) for n in QUALITY_RULES])
     return totals.select(F.explode(F.array(*[F.struct(F.lit(n).alias("rule"), F.col(n).alias("rows"))
                                              for n in QUALITY_RULES])).alias("x")).select("x.*")
 

@@ -122,13 +122,18 @@ def labelled_payer_days(services: DataFrame, payer_states: DataFrame, last_day:
 
 def train_and_score(services: DataFrame, payer_states: DataFrame, train_before=dt.date(2025, 9, 25),
                     score_from=dt.date(2025, 9, 25), score_to=dt.date(2025, 10, 2), seed: int = 7) -> DataFrame:
-    """Fit on payer-days before ``train_before``; score payer-days from ``score_from`` to ``score_to``."""
+    """Fit on payer-days before ``train_before``; score payer-days from ``score_from`` to ``score_to``.
+
+    There are no scores if the days to learn from hold no cancellation, or nothing else.
+    """
     # Fitting reads the payer-days many times and scoring once more, so they are written once.
     checkpoint_root(services.sparkSession)
     last_day = max(train_before - dt.timedelta(days=1), score_to)
     data = labelled_payer_days(services, payer_states, last_day).fillna(0, subset=FEATURES).checkpoint()
     train = data.where(F.col("day") < F.lit(train_before))
     score = data.where((F.col("day") >= F.lit(score_from)) & (F.col("day") <= F.lit(score_to)))
+    if train.select("label").distinct().count() < 2:
+        return score.select("PLATCE_ID", F.col("day").alias("score_day"), F.lit(0.0).alias("score")).limit(0)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
     forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=60, maxDepth=6, seed=seed)
     model = Pipeline(stages=[assembler, forest]).fit(train)

@@ -94,15 +94,19 @@ def top_payers_by_service_rows(spark: SparkSession, folder: str) -> DataFrame:
 def activity_span(services: DataFrame) -> DataFrame:
     """Per payer: first and last report time, report days, distinct services, waves and accounts.
 
-    Rows are reduced to the distinct combinations of what is counted before anything is counted.
+    Days, services and waves of a payer are few and are collected as sets, from their distinct
+    combinations. Accounts can be many, so each is one row that is only counted.
     """
-    counted = {"report_days": "_day", "services": "SERVICE_CODE", "waves": "WAVE_ID", "accounts": "CA_REF_NO"}
-    combinations = (services.where(F.col("PLATCE_ID").isNotNull()).withColumn("_day", report_day())
-                    .groupBy("PLATCE_ID", *counted.values())
-                    .agg(F.min("REPORT_DATE").alias("first"), F.max("REPORT_DATE").alias("last")))
-    return combinations.groupBy("PLATCE_ID").agg(
+    day, none = report_day().alias("day"), F.lit(None)
+    parts = F.array(F.struct(day, F.col("SERVICE_CODE").alias("service"), F.col("WAVE_ID").alias("wave"), none.cast("string").alias("account")),
+                    F.struct(none.cast("date").alias("day"), none.cast("string").alias("service"), none.cast("long").alias("wave"), F.col("CA_REF_NO").alias("account")))
+    distinct = (services.where(F.col("PLATCE_ID").isNotNull()).select("PLATCE_ID", "REPORT_DATE", F.inline(parts))
+                .groupBy("PLATCE_ID", "day", "service", "wave", "account")
+                .agg(F.min("REPORT_DATE").alias("first"), F.max("REPORT_DATE").alias("last")))
+    sizes = {"report_days": "day", "services": "service", "waves": "wave"}
+    return distinct.groupBy("PLATCE_ID").agg(
         F.min("first").alias("first_seen"), F.max("last").alias("last_seen"),
-        *[F.count_distinct(column).alias(name) for name, column in counted.items()])
+        *[F.size(F.collect_set(column)).cast("long").alias(name) for name, column in sizes.items()], F.count("account").alias("accounts"))
 
 
 def payer_activity_span(spark: SparkSession, folder: str) -> DataFrame:

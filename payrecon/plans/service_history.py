@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payrecon.config import new_work_dir
+from payrecon.functions.params import as_date
+from payrecon.operators.intervals import join_containing
 from payrecon.operators.merge import merge_into, read_merged, versions
+from payrecon.plans.cancellations import is_cancelled
 from payrecon.plans.service_analytics import CHANGE_KEYS, report_day
 from payrecon.sources import tables
 
@@ -47,6 +51,31 @@ def service_history_table(spark: SparkSession, folder: str, target: str | None =
     return load_history(tables.service_rows(spark, folder), target or new_work_dir(spark, "service_days"))
 
 
+def states_on_day(history: DataFrame, day: dt.date) -> DataFrame:
+    """The interval of every service that contains ``day``. The bounds are pushed down to the stored table."""
+    return (history.where((F.col("valid_from") <= F.lit(day)) & (F.col("valid_to") >= F.lit(day)))
+            .select(*CHANGE_KEYS, *STATE_COLUMNS, "valid_from", "valid_to"))
+
+
+def service_state_on_day(spark: SparkSession, folder: str, day=None, target: str | None = None) -> DataFrame:
+    """State of every service reported on ``day``, from the stored history; without ``target`` that is built first."""
+    return states_on_day(service_history_table(spark, folder, target), as_date(day, dt.date(2025, 10, 1)))
+
+
+def states_at_cancellation(payer_states: DataFrame, history: DataFrame) -> DataFrame:
+    """The services of each payer as they stood on the day of its first cancellation, in any wave.
+
+    Payers whose services were not reported on that day are left out.
+    """
+    days = (payer_states.where(is_cancelled()).groupBy(F.col("ID_PLATCE").alias("PLATCE_ID"))
+            .agg(F.to_date(F.min("REPORT_DATE")).alias("cancelled_on")))
+    return join_containing(days, history, ["PLATCE_ID"], "cancelled_on").select(*CHANGE_KEYS, "cancelled_on", *STATE_COLUMNS)
+
+
+def service_state_at_cancellation(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return states_at_cancellation(tables.payer_states(spark, folder), service_history_table(spark, folder, target))
+
+
 SERVICE_HISTORY_TABLE_SQL = """
 WITH p AS (SELECT *, CAST(REPORT_DATE AS DATE) AS day, row_number() OVER (
              PARTITION BY PLATCE_ID, CA_REF_NO, SERVICE_CODE, CAST(REPORT_DATE AS DATE)
@@ -62,3 +91,16 @@ SELECT PLATCE_ID, CA_REF_NO, SERVICE_CODE, min(day) AS valid_from, max(day) AS v
        STATUS_REASON, FEE, ZAVAZNOST
 FROM g GROUP BY PLATCE_ID, CA_REF_NO, SERVICE_CODE, run, WAVE_ID, SERVICE_STATE, STATUS_REASON, FEE, ZAVAZNOST
 """
+
+SERVICE_STATE_ON_DAY_SQL = f"""
+WITH history AS ({SERVICE_HISTORY_TABLE_SQL})
+SELECT PLATCE_ID, CA_REF_NO, SERVICE_CODE, WAVE_ID, SERVICE_STATE, STATUS_REASON, FEE, ZAVAZNOST, valid_from, valid_to
+FROM history WHERE DATE '2025-10-01' BETWEEN valid_from AND valid_to
+"""
+
+SERVICE_STATE_AT_CANCELLATION_SQL = f"""
+WITH history AS ({SERVICE_HISTORY_TABLE_SQL}),
+c AS (SELECT ID_PLATCE, CAST(min(REPORT_DATE) AS DATE) AS cancelled_on FROM payer_states WHERE STAV = 'storno' GROUP BY ID_PLATCE)
+SELECT PLATCE_ID, CA_REF_NO, SERVICE_CODE, cancelled_on, WAVE_ID, SERVICE_STATE, STATUS_REASON, FEE, ZAVAZNOST
+FROM history JOIN c ON PLATCE_ID = ID_PLATCE AND cancelled_on BETWEEN valid_from AND valid_to
+"""

@@ -29,7 +29,7 @@ def service_rows_stream_ingest(spark: SparkSession, folder: str, target: str | N
     checkpoint = checkpoint or f"{work}/checkpoint"
     source, name_glob = table_source(spark, folder, "service_rows")
     run_to_end(ingest_stream(spark, source, target, checkpoint, name_glob=name_glob))
-    return appended_table(spark, target)
+    return appended_table(spark, target, SERVICE_ROWS_SCHEMA)
 
 
 SERVICE_ROWS_STREAM_INGEST_SQL = """
