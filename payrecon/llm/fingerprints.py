@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import base64
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
-from payrecon.llm.workers import ship_package
+from payrecon.llm.workers import reuse_freed_memory, ship_package
 
 SHINGLE = 8  # code points
 FRACTION = 1 / 8  # of all shingles: about 60 for a text of 500 characters
@@ -61,20 +63,33 @@ def decode_sketch(fingerprint: str) -> np.ndarray:
     return np.frombuffer(base64.b64decode(fingerprint), "<u4")[1:]
 
 
-def fingerprint(text: Column | str) -> Column:
-    """The fingerprint of a text column, made from the whole text. A null text counts as empty."""
-    return F.udf(lambda t: encode_fingerprint(t or ""), "string", useArrow=True)(text)
+def _likeness_of(a: str, b: str) -> float:
+    return 1.0 if a == b else likeness(decode_sketch(a), decode_sketch(b))
 
 
-def compared(one: Column | str, other: Column | str, measure=likeness) -> Column:
-    """``measure`` of two fingerprint columns; 1 for equal fingerprints, null if one is null."""
-    def compare(a, b):
-        return None if a is None or b is None else 1.0 if a == b else measure(decode_sketch(a), decode_sketch(b))
+def fingerprint_documents(docs: DataFrame, text_col: str = "text", others: dict[str, str] | None = None) -> DataFrame:
+    """``docs`` without its texts, with the ``fingerprint`` of each whole text.
 
-    return F.udf(compare, "double", useArrow=True)(one, other)
-
-
-def fingerprint_documents(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with a ``fingerprint`` column; a column of that name is replaced. Rows, repeats and order stay."""
+    ``others`` names further text columns to compare with: ``{"edited": column}`` adds
+    ``edited_fingerprint`` and ``near_edited``, the likeness of both fingerprints (1 for equal ones). Null
+    texts count as empty. Rows and repeats stay; columns that are already named so are replaced.
+    """
     ship_package(docs.sparkSession)
-    return docs.withColumn("fingerprint", fingerprint(docs[text_col]))
+    others = others or {}
+    sources = {"fingerprint": text_col} | {f"{name}_fingerprint": column for name, column in others.items()}
+    new = [T.StructField(name, T.StringType()) for name in sources] + [T.StructField(f"near_{name}", T.DoubleType()) for name in others]
+    left_out = {c.lower() for c in [*sources.values(), *(f.name for f in new)]}
+    kept = [f for f in docs.schema if f.name.lower() not in left_out]
+    names = [f.name for f in [*kept, *new]]
+    texts = [docs[c].alias(f"_text{i}") for i, c in enumerate(sources.values())]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reuse_freed_memory()
+        for batch in batches:
+            for start in range(0, len(batch), 500):
+                part = batch.slice(start, 500)
+                marks = [[encode_fingerprint(t.as_py() or "") for t in part.column(f"_text{i}")] for i in range(len(sources))]
+                near = [[_likeness_of(a, b) for a, b in zip(marks[0], other, strict=True)] for other in marks[1:]]
+                yield pa.record_batch([*(part.column(f.name) for f in kept), *(pa.array(m, pa.string()) for m in marks), *(pa.array(n, pa.float64()) for n in near)], names)
+
+    return docs.select(*(docs[f.name] for f in kept), *texts).mapInArrow(run, T.StructType([*kept, *new]))

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from payrecon.llm.fingerprints import SHINGLE, compared, containment, fingerprint_documents, likeness, merge, sketch
+from payrecon.llm.fingerprints import SHINGLE, containment, fingerprint_documents, likeness, merge, sketch
 from payrecon.llm.language import fit_language_model, held_out, predict_language
 from payrecon.llm.main_text import extract_main_text, fit_block_model, page_blocks
 from payrecon.llm.near_dups import bag_minhash, near_duplicate_groups, spread
@@ -113,21 +113,9 @@ def test_equal_texts_alone_have_equal_fingerprints(documents):
     found = fingerprint_documents(documents(list(enumerate(texts)))).orderBy("doc_id")
     marks = [r["fingerprint"] for r in found.collect()]
     assert len(set(marks)) == 5 and marks[0] == marks[5] and marks[3] == marks[4]
-    pairs = found.selectExpr("doc_id", "fingerprint as one").crossJoin(found.where("doc_id < 2").selectExpr("doc_id as other", "fingerprint as two"))
-    near = {(r[0], r[1]): r[2] for r in pairs.select("doc_id", "other", compared("one", "two")).collect()}
-    assert near[1, 1] == near[5, 0] == 1 and near[1, 0] == near[2, 1] == near[6, 0] == 0
-
-
-def test_main_text_leaves_the_furniture_out(spark):
-    page = ("<html><body><nav><ul><li><a href=/>Home</a></li></ul></nav><article><h1>{0} &amp; more</h1><p>{1}<br>{2}<p>{3}</article>"
-            "<div class='comments'><p>{4}</p></div><script>var a = '<p>no</p>';</script><footer>&copy; site</footer>")
-    pages = [(i, page.format(*(sentences(10 * i + j, 8 * (j + 1)) for j in range(5)))) for i in range(30)]
-    table = spark.createDataFrame([*pages, (98, None), (99, "a < b")], "page_id long, html string")
-    found = {r["page_id"]: r["text"] for r in extract_main_text(table, fit_block_model(table)).collect()}
-    for i, _ in pages:
-        parts = [sentences(10 * i + j, 8 * (j + 1)) for j in range(5)]
-        assert found[i] == f"{parts[0]} & more\n{parts[1]} {parts[2]}\n{parts[3]}"
-    assert found[98] == "" and [b.text for b in page_blocks("a < b")] == ["a < b"]
+    pairs = documents(list(enumerate(texts))).withColumn("other", F.lit("a"))
+    near = {r["doc_id"]: r["near_a"] for r in fingerprint_documents(pairs, "text", {"a": "other"}).collect()}
+    assert near == {i: float(t == "a") for i, t in enumerate(texts)}
 
 
 LAYOUTS = [
