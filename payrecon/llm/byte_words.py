@@ -7,14 +7,13 @@ hashed at once, without making a string for any text or word.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from payrecon.llm.words import hash_words
-
-_MIX = np.uint64(0x94D049BB133111EB)
+_BASE, _MIX = 0x9E3779B97F4A7C15, np.uint64(0x94D049BB133111EB)
 
 
 def byte_table(members: bytes) -> np.ndarray:
@@ -58,6 +57,30 @@ def totals(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.r_[0, np.cumsum(flags, dtype=np.int64)][bounds])
 
 
+@cache
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse, modulo 2 ** 64."""
+    with np.errstate(over="ignore"):
+        return tuple(np.cumprod(np.r_[np.uint64(1), np.full(size - 1, x, np.uint64)]) for x in (_BASE, pow(_BASE, -1, 1 << 64)))
+
+
+def hash_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What ``hash_between`` needs to hash any stretch of ``data``."""
+    with np.errstate(over="ignore"):
+        power, inverse = _powers(1 << max(16, len(data).bit_length()))
+        mixed = (data.astype(np.uint64) + np.uint64(1)) * _MIX
+        mixed ^= mixed >> np.uint64(31)
+        mixed *= power[:len(data)]
+        return np.r_[np.uint64(0), np.cumsum(mixed)], inverse
+
+
+def hash_between(sums: tuple[np.ndarray, np.ndarray], first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes from ``first`` to ``end``, the same wherever they lie."""
+    total, inverse = sums
+    with np.errstate(over="ignore"):
+        return (total[end] - total[first]) * inverse[first] + (end - first).astype(np.uint64) * _MIX
+
+
 def window_hashes(keys: np.ndarray, owner: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions where ``size`` successive keys have one owner, and a hash of each such window."""
     if len(keys) < size:
@@ -68,6 +91,3 @@ def window_hashes(keys: np.ndarray, owner: np.ndarray, size: int) -> tuple[np.nd
         for i in range(size):
             total = (total ^ (total >> np.uint64(29))) * _MIX + keys[at + i]
     return at, total
-
-
-__all__ = ["byte_table", "hash_words", "runs", "slices", "text_bytes", "totals", "window_hashes"]

@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrecon.config import checkpoint_root
-from payrecon.llm.byte_words import byte_table, hash_words, runs, slices, text_bytes, totals, window_hashes
-from payrecon.llm.workers import ship_package
+from payrecon.llm.byte_words import byte_table, hash_between, hash_sums, runs, slices, text_bytes, totals, window_hashes
+from payrecon.llm.workers import reuse_freed_memory, ship_package
 from payrecon.sources.tables import read_table
 
 WINDOW = 5  # words
@@ -48,11 +48,11 @@ def count_features(texts: pa.Array) -> list[np.ndarray]:
     """The ``COUNTS`` of every text, as arrays."""
     data, bounds = text_bytes(texts)
     inside = ~_SPACE[data]
-    first, end = runs(inside, bounds)
+    first, end, sums = *runs(inside, bounds), hash_sums(data)
     word_bounds = np.searchsorted(first, bounds)
     owner = np.repeat(np.arange(len(texts)), np.diff(word_bounds))
 
-    at, window = window_hashes(hash_words(data, first, end), owner, WINDOW)
+    at, window = window_hashes(hash_between(sums, first, end), owner, WINDOW)
     _, which, uses = np.unique(_own(window, owner[at]), return_inverse=True, return_counts=True)
     covered = np.zeros(len(first) + 1, np.int64)
     again = at[uses[which] > 1]
@@ -64,7 +64,7 @@ def count_features(texts: pa.Array) -> list[np.ndarray]:
     words_in_line = np.searchsorted(first, line_end) - np.searchsorted(first, line_first)
     line_first, line_end = line_first[words_in_line > 0], line_end[words_in_line > 0]
     line_owner = np.searchsorted(bounds, line_first, "right") - 1
-    _, kept = np.unique(_own(hash_words(data, line_first, line_end), line_owner), return_index=True)
+    _, kept = np.unique(_own(hash_between(sums, line_first, line_end), line_owner), return_index=True)
     lines = np.bincount(line_owner, minlength=len(texts))
 
     return [np.diff(word_bounds), totals(inside & ((data & 0xC0) != 0x80), bounds), totals(_SYMBOL[data], bounds),
@@ -87,7 +87,8 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "_text"):
+        reuse_freed_memory()
+        for part in slices(batches, "_text", 1 << 19):
             counts = [pa.array(c, pa.int64()) for c in count_features(part.column("_text"))]
             yield pa.record_batch([part.column("_id"), *counts], ["_id", *COUNTS])
 

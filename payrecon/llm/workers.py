@@ -1,7 +1,8 @@
-"""Make this package importable on the executors, wherever the driver has it from."""
+"""Set up the Python workers on the executors."""
 
 from __future__ import annotations
 
+import ctypes
 import shutil
 import tempfile
 from pathlib import Path
@@ -18,3 +19,14 @@ def ship_package(spark: SparkSession) -> None:
         archive = shutil.make_archive(f"{tempfile.mkdtemp(prefix='package-')}/{PACKAGE.name}", "zip", PACKAGE.parent, PACKAGE.name)
         context.addPyFile(archive)
         context._shipped_package = PACKAGE.name
+
+
+def reuse_freed_memory(most_bytes: int = 1 << 27) -> None:
+    """Let this process keep up to ``most_bytes`` of freed memory for its next arrays.
+
+    By default the memory of every larger array goes back to the system, and fetching
+    new pages can cost several times the arithmetic. Does nothing where the C library has no such setting.
+    """
+    if mallopt := getattr(ctypes.CDLL(None), "mallopt", None):
+        for setting, value in ((-3, 1 << 25), (-1, most_bytes), (-2, 1 << 24)):  # size from which arrays are mapped, trim threshold, padding
+            mallopt(setting, value)
