@@ -59,11 +59,6 @@ def as_date(value: str | dt.date | dt.datetime | None, default: dt.date) -> dt.d
     raise ValueError(f"not a day: {value!r}")
 
 
-def parse_day(c: Column, fmt: str = "dd-MM-yyyy") -> Column:
-    """A text column of days in ``fmt`` as midnight timestamps (the database's ``TO_DATE``)."""
-    return F.to_date(c, fmt).cast(T.TimestampNTZType())
-
-
 def as_timestamp(value: str | dt.date | dt.datetime | None, default: dt.datetime) -> dt.datetime:
     """Normalise a moment argument to a naive datetime."""
     if value is None:
