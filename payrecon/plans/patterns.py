@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import sys
 
 import numpy as np
 import pandas as pd
@@ -10,12 +11,14 @@ from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrecon.config import checkpoint_root
+from payrecon.config import checkpoint_root, ship_with_tasks
 from payrecon.functions.params import as_date, midnight
 from payrecon.plans.service_analytics import report_day
 from payrecon.plans.status_history import spells
 from payrecon.sources import tables
 
+ship_with_tasks(sys.modules[__name__])
+
 LEAST_SHARE, LONGEST_PATH = 0.02, 5
 SHORTEST_LEVEL = 3  # days
 
