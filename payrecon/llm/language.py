@@ -173,7 +173,7 @@ def predict_language(docs: DataFrame, model: LanguageModel, text_col: str = "tex
     shared = docs.sparkSession.sparkContext.broadcast(model)  # fixed size: features x machines
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in batches_of_texts(batches, text_col, max_texts=500):
+        for batch, texts in batches_of_texts(batches, text_col, 1 << 19, max_texts=200):
             labels, scores = shared.value.predict(texts)
             yield pa.record_batch([*batch.columns, pa.array(labels, pa.string()), pa.array(scores)], [*batch.schema.names, "lang_pred", "lang_score"])
 
