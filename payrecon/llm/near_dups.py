@@ -30,6 +30,7 @@ from payrecon.sources.tables import read_table
 
 BANDS, BAND_SIZE = 25, 5  # at a similarity of 0.8 a pair shares a band in 99.99 % of cases
 WORDS = 5
+SLICE_CHARS = 1 << 18  # of text that a task works on at once
 BLOCK_TEXTS, BLOCK_SHINGLES = 512, 1 << 20  # on average, of the bands compared in blocks
 
 
@@ -104,7 +105,7 @@ def bag_minhash(hashes: np.ndarray, doc: np.ndarray, counts: np.ndarray, n_docs:
 def sign_documents(docs: DataFrame) -> DataFrame:
     """``id``, ``text_key``, ``copy_key`` (digest of the words) and ``bands`` (array<long>) of every text with a word."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in batches_of_texts(batches, "text"):
+        for batch, texts in batches_of_texts(batches, "text", SLICE_CHARS):
             keys, bounds = word_keys([lower_nfc(t) for t in texts])
             signature = bag_minhash(*counted(*shingles(keys, bounds)), len(texts), BANDS * BAND_SIZE)
             band = np.zeros((len(texts), BANDS), np.uint64)
@@ -122,7 +123,7 @@ def sign_documents(docs: DataFrame) -> DataFrame:
 def shingle_sets(docs: DataFrame) -> DataFrame:
     """``id`` and its shingles as a set: the n-th occurrence of a shingle is an element of its own."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in batches_of_texts(batches, "text"):
+        for batch, texts in batches_of_texts(batches, "text", SLICE_CHARS):
             hashes, doc, counts = counted(*shingles(*word_keys([lower_nfc(t) for t in texts])))
             nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
             values = spread(np.repeat(hashes, counts) + nth.astype(np.uint64), 5).view(np.int64)
