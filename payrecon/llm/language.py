@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from payrecon.llm.words import EDGE, LETTER, batches_of_texts, character_classes
-from payrecon.llm.workers import ship_package
+from payrecon.llm.workers import frugal, ship_package
 from payrecon.sources.tables import read_table
 
 UNDETERMINED = "und"
@@ -178,7 +178,7 @@ def predict_language(docs: DataFrame, model: LanguageModel, text_col: str = "tex
             yield pa.record_batch([*batch.columns, pa.array(labels, pa.string()), pa.array(scores)], [*batch.schema.names, "lang_pred", "lang_score"])
 
     kept = docs.drop("lang_pred", "lang_score")
-    return kept.mapInArrow(run, T.StructType([*kept.schema, T.StructField("lang_pred", T.StringType()), T.StructField("lang_score", T.DoubleType())]))
+    return kept.mapInArrow(frugal(run), T.StructType([*kept.schema, T.StructField("lang_pred", T.StringType()), T.StructField("lang_score", T.DoubleType())]))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

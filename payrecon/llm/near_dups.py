@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from payrecon.config import checkpoint_root
 from payrecon.llm.words import batches_of_texts, lower_nfc, word_keys
-from payrecon.llm.workers import ship_package
+from payrecon.llm.workers import frugal, frugally, ship_package
 from payrecon.operators.components import connected_components
 from payrecon.sources.tables import read_table
 
@@ -117,7 +117,7 @@ def sign_documents(docs: DataFrame) -> DataFrame:
                                   ["id", "text_key", "copy_key", "bands"])
             yield out.filter(out.column("copy_key").is_valid())
 
-    return docs.mapInArrow(run, "id long, text_key long, copy_key binary, bands array<long>")
+    return docs.mapInArrow(frugal(run), "id long, text_key long, copy_key binary, bands array<long>")
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
@@ -130,7 +130,7 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
             bounds = np.r_[0, np.cumsum(np.bincount(np.repeat(doc, counts), minlength=len(texts)))]
             yield pa.record_batch([batch.column("id"), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))], ["id", "elements"])
 
-    return docs.mapInArrow(run, "id long, elements array<long>")
+    return docs.mapInArrow(frugal(run), "id long, elements array<long>")
 
 
 def verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -183,7 +183,7 @@ def links_between_groups(met: DataFrame, texts: DataFrame, threshold: float) ->
              .where("own != other or blocks = 1")
              .select("id", "group", "band", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two")))
     return (dealt.join(sets, "id").groupBy("band", "one", "two")
-            .applyInArrow(lambda table: join_similar(table, threshold), "a long, b long").distinct().checkpoint())
+            .applyInArrow(lambda table: frugally(join_similar, table, threshold), "a long, b long").distinct().checkpoint())
 
 
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

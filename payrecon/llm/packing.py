@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from payrecon.llm.words import batches_of_texts, library_encoder, lower_nfc, split_without_spaces
-from payrecon.llm.workers import ship_package
+from payrecon.llm.workers import frugal, ship_package
 from payrecon.sources.tables import read_table
 
 PIECES = "doc_row long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -138,7 +138,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, max_tokens:
             yield batch_of(ready)
 
     return (docs.select(docs[id_col].alias("_id"), docs[text_col].alias("_text"))
-            .mapInArrow(run, PIECES.replace("doc_row long", f"_id {kind}")).withColumnRenamed("_id", id_col))
+            .mapInArrow(frugal(run), PIECES.replace("doc_row long", f"_id {kind}")).withColumnRenamed("_id", id_col))
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from payrecon.config import new_work_dir
-from payrecon.llm.workers import ship_package
+from payrecon.llm.workers import frugal, frugally, ship_package
 from payrecon.sources.tables import read_table
 
 LENGTH = 50
@@ -286,7 +286,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield packed()
 
     folder = f"{new_work_dir(spark, 'repeats')}/chunks"
-    docs.mapInArrow(pack, "chunk long, n_bytes long, docs binary").write.option("compression", "none").parquet(folder)
+    docs.mapInArrow(frugal(pack), "chunk long, n_bytes long, docs binary").write.option("compression", "none").parquet(folder)
     chunks = spark.read.schema("chunk long, n_bytes long, docs binary").parquet(folder)
     total = chunks.agg(F.sum("n_bytes")).first()[0] or 0
     buckets = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), total // BUCKET_BYTES)
@@ -345,14 +345,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             out = out.append_column(name, pa.array(values, kind))
         return out
 
-    names = (chunks.select("chunk", "docs").mapInArrow(ask_names, "bucket long, chunk long, names binary")
-             .groupBy("bucket").applyInArrow(lambda asked: shared_names(asked, common), "chunk long, names binary").checkpoint())
+    names = (chunks.select("chunk", "docs").mapInArrow(frugal(ask_names), "bucket long, chunk long, names binary")
+             .groupBy("bucket").applyInArrow(lambda asked: frugally(shared_names, asked, common), "chunk long, names binary").checkpoint())
     asked = (chunks.groupBy("chunk").cogroup(names.groupBy("chunk"))
-             .applyInArrow(ask_suffixes, "bucket long, chunk long, names binary, ids binary, widths binary, texts binary"))
-    answers = asked.groupBy("bucket").applyInArrow(earlier_suffixes, "chunk long, bucket long, bits binary")
+             .applyInArrow(lambda left, right: frugally(ask_suffixes, left, right), "bucket long, chunk long, names binary, ids binary, widths binary, texts binary"))
+    answers = asked.groupBy("bucket").applyInArrow(lambda asked: frugally(earlier_suffixes, asked), "chunk long, bucket long, bits binary")
     both = names.select("chunk", "names", F.lit(None).cast("long").alias("bucket"), F.lit(None).cast("binary").alias("bits")) \
         .unionByName(answers.select("chunk", F.lit(None).cast("binary").alias("names"), "bucket", "bits"))
-    return chunks.groupBy("chunk").cogroup(both.groupBy("chunk")).applyInArrow(cut, schema)
+    return chunks.groupBy("chunk").cogroup(both.groupBy("chunk")).applyInArrow(lambda left, right: frugally(cut, left, right), schema)
 
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:

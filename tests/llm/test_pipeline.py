@@ -2,10 +2,12 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
+from payrecon.llm.workers import frugal
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -48,3 +50,24 @@ def test_all_stages_together(spark, docs, tmp_path):
     assert {r["doc_id"] for r in pieces.select("doc_id").distinct().collect()} == set(range(0, 40, 2))
     docs([]).write.parquet(f"{tmp_path}/empty/documents.parquet")
     assert pipeline.run(spark, f"{tmp_path}/empty").count() == 0
+
+
+def test_a_waiting_worker_keeps_no_memory_of_its_last_task():
+    def resident_mb():
+        with open("/proc/self/statm") as file:
+            return int(file.read().split()[1]) * 4096 >> 20
+
+    def work(batches):
+        for batch in batches:
+            held = [bytes(2000) for _ in range(100_000)]
+            last = held.pop()
+            del held
+            yield batch.slice(0, 1)
+        kept.append(last)  # above the freed memory, which the C library then keeps
+
+    kept = []
+    before = resident_mb()
+    assert len(list(work([pa.array([1])]))) == 1
+    assert resident_mb() - before > 100
+    assert len(list(frugal(work)([pa.array([1])]))) == 1
+    assert resident_mb() - before < 50
