@@ -7,9 +7,7 @@ back as the next stage's documents, so a failed run can go on from the last fini
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,6 @@ from payrecon.llm.language import UNDETERMINED, fit_language_model, predict_lang
 from payrecon.llm.near_dups import near_duplicate_groups
 from payrecon.llm.packing import pack_documents
 from payrecon.llm.repeats import remove_repeats
-from payrecon.llm.workers import frugal
 from payrecon.sources.tables import read_table
 
 
@@ -47,12 +44,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A cut may fall within a character. The bytes that are left of it go too; everything else stays.
     """
-    def whole_characters(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for kept in batches:
-            yield pa.array([text.decode("utf-8", "ignore") for text in kept.to_pylist()], pa.string())
-
-    cut = remove_repeats(docs)
-    text = F.when(F.col("n_removed") > 0, F.arrow_udf(frugal(whole_characters), "string", F.ArrowUDFType.SCALAR_ITER)("kept")).otherwise(F.col("text"))
+    cut = remove_repeats(docs, whole_characters=True)
+    text = F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text"))
     left = cut.where("n_removed < n_bytes or n_bytes = 0").withColumn("text", text)
     return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 

@@ -246,7 +246,7 @@ def earlier_suffixes(asked: pa.Table) -> pa.Table:
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", chunk_bytes: int = CHUNK_BYTES,
-                   common: int = COMMON) -> DataFrame:
+                   common: int = COMMON, whole_characters: bool = False) -> DataFrame:
     """``docs`` with ``kept`` (binary: the text without its repeats), ``n_bytes``, ``n_removed`` and ``n_spans``.
 
     A null text counts as empty. A row without an id counts as later than all others; rows
@@ -254,6 +254,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     names are replaced. The rows are written once to the shared working folder, compressed,
     in chunks of about ``chunk_bytes`` of text; ``common`` is the number of chunks from which
     a shared name is sent as single suffixes. Neither changes the result.
+
+    A cut may fall within a character. With ``whole_characters``, ``kept`` lacks the bytes that
+    are left of it too; ``n_removed`` does not count them.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -338,7 +341,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             own = gone[a:b]
             removed.append(int(own.sum()))
             spans.append(int(own[:1].sum() + (own[1:] & ~own[:-1]).sum()))
-            kept.append(chunk.data[a:b][~own].tobytes() if removed[-1] else chunk.data[a:b].tobytes())
+            rest = chunk.data[a:b][~own].tobytes() if removed[-1] else chunk.data[a:b].tobytes()
+            kept.append(rest.decode("utf-8", "ignore").encode() if whole_characters and removed[-1] else rest)
         out = chunk.rows
         for name, values, kind in (("kept", kept, pa.binary()), ("n_bytes", (chunk.ends - chunk.starts).tolist(), pa.int64()),
                                    ("n_removed", removed, pa.int64()), ("n_spans", spans, pa.int64())):

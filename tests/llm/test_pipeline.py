@@ -44,6 +44,13 @@ def test_cuts_leave_whole_characters_and_nothing_else_changes(spark, docs):
     assert kept == {1: (passage, 60), 2: ("a�b x end�", 10), 4: ("", 0)}
 
 
+def test_cutting_repeats_needs_one_python_worker_for_each_task(spark, docs):
+    # A Python function on the result of another holds a second worker, which stays with the executor afterwards.
+    cut = pipeline.cut_repeats(spark, docs([(1, words(1, 40), "en")]), "")
+    plan = cut._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan and "EvalPython" not in plan
+
+
 def test_all_stages_together(spark, docs, tmp_path):
     docs([(i, words(i // 2, 60), "en") for i in range(40)]).write.parquet(f"{tmp_path}/documents.parquet")
     pieces = pipeline.run(spark, str(tmp_path))
